@@ -12,6 +12,8 @@ The reporting date ("today") is a parameter. When it is not passed, the session
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,10 @@ from ledgerspark.operators import (
     selections,
     wealth,
 )
-from ledgerspark.sources import tables
+from ledgerspark.plans import ledger_store, views
+from ledgerspark.sources import reports, tables
+from ledgerspark.session import workspace_dir
+from ledgerspark.streaming import ledger_stream
 from ledgerspark.vocabulary import ESSENTIALS_GROUP, MAX_REMAINING_INSTALLMENTS, MONTH_NAMES
 
 DEFAULT_AS_OF = dt.date(2026, 11, 15)
@@ -368,3 +373,132 @@ def ledger_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = tables.read_landed_pages(spark, tables_dir)
     return quality.ledger_quality_summary(landed, ledger_of(spark, tables_dir, landed), taxonomy)
 
+
+
+# ---- report sink ---------------------------------------------------------------------------
+
+def write_report(
+    spark: SparkSession, tables_dir: str, path: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Write the cash-flow report to `path` (default: the workspace) and read it back."""
+    path = path or f"{workspace_dir(spark)}/reports/cash_flow_{fmt}"
+    reports.write_report(cash_flow(spark, tables_dir), path, fmt, sort_by=["ledger_id"])
+    return reports.read_report(spark, path, fmt)
+
+
+# ---- views and the scheduled refresh -------------------------------------------------------
+
+def _reports_dir(spark: SparkSession, reports_dir: str | None) -> str:
+    return reports_dir or views.default_reports_dir(spark)
+
+
+def _stored_ledger(spark: SparkSession, tables_dir: str, reports_dir: str) -> DataFrame:
+    taxonomy, calendar = lookups(spark, tables_dir)
+    return views.stored_ledger(tables.read_landed_pages(spark, tables_dir), taxonomy, calendar, reports_dir)
+
+
+def health_view(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, reports_dir: str | None = None
+) -> DataFrame:
+    """Reporting month's cash flow of every ledger; writes the health view's tables."""
+    out = _reports_dir(spark, reports_dir)
+    return views.health_view(_stored_ledger(spark, tables_dir, out), resolve_as_of(spark, as_of), out)
+
+
+def history_view(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Monthly balances of every ledger; writes the inflow and outflow trees."""
+    out = _reports_dir(spark, reports_dir)
+    return views.history_view(_stored_ledger(spark, tables_dir, out), out)
+
+
+def cost_view(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Cost-analysis spending of every ledger; writes payees, groups and drilldowns."""
+    out = _reports_dir(spark, reports_dir)
+    return views.cost_view(_stored_ledger(spark, tables_dir, out), params_of(spark, tables_dir), out)
+
+
+def projection_view(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, reports_dir: str | None = None
+) -> DataFrame:
+    """Projected installment cost of every ledger; writes the schedule and details."""
+    out = _reports_dir(spark, reports_dir)
+    return views.projection_view(_stored_ledger(spark, tables_dir, out), resolve_as_of(spark, as_of), out)
+
+
+def goals_view(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, reports_dir: str | None = None
+) -> DataFrame:
+    """Evaluation month's investment result of every ledger; writes cap variance tables."""
+    out = _reports_dir(spark, reports_dir)
+    return views.goals_view(
+        _stored_ledger(spark, tables_dir, out), params_of(spark, tables_dir), resolve_as_of(spark, as_of), out
+    )
+
+
+def wealth_view(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Asset balance and net worth of every ledger; writes debts and the balance's evolution."""
+    out = _reports_dir(spark, reports_dir)
+    return views.wealth_view(_stored_ledger(spark, tables_dir, out), params_of(spark, tables_dir), out)
+
+
+def refresh_dashboard(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, reports_dir: str | None = None
+) -> DataFrame:
+    """Scheduled rebuild of the ledger and all views; one headline row per ledger."""
+    taxonomy, calendar = lookups(spark, tables_dir)
+    return views.refresh_dashboard(
+        tables.read_landed_pages(spark, tables_dir), taxonomy, calendar,
+        tables.read_ledger_settings(spark, tables_dir), tables.read_spending_caps(spark, tables_dir),
+        tables.read_debts(spark, tables_dir), resolve_as_of(spark, as_of), _reports_dir(spark, reports_dir),
+    )
+
+
+# ---- incremental ledger: merge and streams -------------------------------------------------
+
+def _state_dir(spark: SparkSession, kind: str, tables_dir: str) -> str:
+    """A folder in the shared workspace owned by one job over one input folder, so reruns
+    resume their own state and different inputs never mix."""
+    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    return os.path.join(workspace_dir(spark), kind, key)
+
+
+def merge_snapshot_into_ledger(
+    spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Build the stored ledger from fetches up to `cutoff`, then upsert the later fetches in
+    place; the result equals a full rebuild. Default cutoff: end of the reporting day."""
+    if cutoff is None:
+        cutoff = end_of_day(resolve_as_of(spark))
+    root = store_root or _state_dir(spark, "merged_ledger", tables_dir)
+    taxonomy, calendar = lookups(spark, tables_dir)
+    landed = tables.read_landed_pages(spark, tables_dir)
+    stamp = F.lit(cutoff)
+    ledger_store.create_store(landed.filter(F.col("snapshot_at") <= stamp), taxonomy, calendar, root)
+    ledger_store.merge_into_store(landed.filter(F.col("snapshot_at") > stamp), taxonomy, calendar, root)
+    return ledger_store.read_ledger(spark, root)
+
+
+def stream_ledger_updates(
+    spark: SparkSession, tables_dir: str, state_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep the stored ledger current from the landed pages read as a stream."""
+    root = state_root or _state_dir(spark, "ledger_stream", tables_dir)
+    taxonomy, calendar = lookups(spark, tables_dir)
+    return ledger_stream.stream_ledger_updates(
+        spark, tables.table_path(tables_dir, "landed_pages") + "*", taxonomy, calendar,
+        os.path.join(root, "store"), os.path.join(root, "checkpoint"),
+        max_files_per_trigger=max_files_per_trigger,
+    )
+
+
+def stream_cash_flow(
+    spark: SparkSession, tables_dir: str, state_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep every ledger-month's cash flow current from the landed pages read as a stream."""
+    root = state_root or _state_dir(spark, "cash_flow_stream", tables_dir)
+    taxonomy, calendar = lookups(spark, tables_dir)
+    return ledger_stream.stream_cash_flow(
+        spark, tables.table_path(tables_dir, "landed_pages") + "*", taxonomy, calendar,
+        os.path.join(root, "store"), os.path.join(root, "cash_flow"), os.path.join(root, "checkpoint"),
+        max_files_per_trigger=max_files_per_trigger,
+    )

@@ -57,6 +57,15 @@ def spend_drilldown(analysis: DataFrame, group: str, month: str | None = None) -
     rows = analysis.filter(F.col("macro_group") == F.lit(group))
     if month is not None:
         rows = rows.filter(F.col("pay_month") == F.lit(month))
+    return _drilldown(rows)
+
+
+def spend_drilldown_all_groups(analysis: DataFrame) -> DataFrame:
+    """Every group's drilldown over all months in one aggregation (the group is in every set)."""
+    return _drilldown(analysis)
+
+
+def _drilldown(rows: DataFrame) -> DataFrame:
     agg = rows.groupingSets(
         [["ledger_id", "macro_group"], ["ledger_id", "macro_group", "category"],
          ["ledger_id", "macro_group", "category", "title"]],

@@ -19,10 +19,11 @@ MONTH_KEY = ["ledger_id", "pay_month", "month_no"]
 STATEMENT_COLUMNS = ["ledger_id", "pay_month", "month_no", "position", "txn_id", "txn_date", "title", "amount", "category"]
 
 
-def monthly_totals(ledger: DataFrame) -> DataFrame:
+def monthly_totals(ledger: DataFrame, with_rows: bool = False) -> DataFrame:
     """Per ledger and known month: spend (|real expenses|), income (real income), net_inv.
 
-    The three cash-flow definitions are evaluated in one pass as conditional sums.
+    The three cash-flow definitions are evaluated in one pass as conditional sums. With
+    `with_rows`, a `rows` column counts the month's ledger rows.
     """
     amount = F.col("amount")
     not_inv = F.col("macro_group") != INVESTMENT_GROUP
@@ -33,7 +34,10 @@ def monthly_totals(ledger: DataFrame) -> DataFrame:
     return (
         ledger.filter(F.col("month_no").isNotNull())
         .groupBy(*MONTH_KEY)
-        .agg(money_sum(income).alias("income"), money_sum(spend).alias("spend"), money_sum(net_inv).alias("net_inv"))
+        .agg(
+            money_sum(income).alias("income"), money_sum(spend).alias("spend"), money_sum(net_inv).alias("net_inv"),
+            *([F.count(F.lit(1)).alias("rows")] if with_rows else []),
+        )
     )
 
 
