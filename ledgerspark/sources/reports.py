@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 SELF_DESCRIBING = {"parquet", "orc"}
 SCHEMA_SUFFIX = "_schema"
+# Texts are kept exactly: no trimming on either side, quoted when they hold separators.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list[str] | None = None) -> None:
@@ -24,7 +26,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list[s
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     writer = out.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     writer.save(path)
     if fmt not in SELF_DESCRIBING:
         spark = df.sparkSession
@@ -41,5 +43,5 @@ def read_report(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     schema = T.StructType.fromJson(json.loads(schema_line))
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(multiLine=True, **CSV_OPTIONS)
     return reader.load(path)
