@@ -22,7 +22,7 @@ def test_chunked_numbering_matches_row_number(spark):
         name="pos",
     )
     plain = rows.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    assert sorted(chunked.collect()) == sorted(plain.collect())
+    assert sorted(chunked.collect(), key=repr) == sorted(plain.collect(), key=repr)
 
 
 def test_descending_chunk(spark):
@@ -31,4 +31,4 @@ def test_descending_chunk(spark):
     order = [F.col("a").desc(), F.col("k").asc()]
     chunked = number_within(rows, ["g"], order, [Chunk("_a", F.col("a"), ascending=False)], name="pos")
     plain = rows.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    assert sorted(chunked.collect()) == sorted(plain.collect())
+    assert sorted(chunked.collect(), key=repr) == sorted(plain.collect(), key=repr)
