@@ -189,6 +189,11 @@ def cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cashflow.cash_flow(cashflow.monthly_totals(ledger_of(spark, tables_dir)))
 
 
+def ledger_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ledger's year as one period: totals, savings rate and months in deficit."""
+    return cashflow.ledger_year_summary(cash_flow(spark, tables_dir))
+
+
 def cash_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cashflow.cash_allocation(cash_flow(spark, tables_dir))
 

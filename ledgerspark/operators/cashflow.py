@@ -65,6 +65,29 @@ def cash_flow(totals: DataFrame) -> DataFrame:
     return step.withColumn("savings_rate", rate)
 
 
+def ledger_year_summary(flow: DataFrame) -> DataFrame:
+    """Each ledger's whole year as one period, from its monthly cash flow.
+
+    Income, spend and net investment are summed over the known months and then derived as
+    in `cash_flow`; `months` counts the months and `deficit_months` those with negative free
+    cash. One row per ledger with at least one known month.
+    """
+    year = flow.groupBy("ledger_id").agg(
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.count_if(F.col("free_cash") < 0).cast("int").alias("deficit_months"),
+        money_sum(F.col("income")).alias("income"),
+        money_sum(F.col("spend")).alias("spend"),
+        money_sum(F.col("net_inv")).alias("net_inv"),
+    )
+    derived = cash_flow(year.select(
+        "ledger_id", F.lit(None).cast("string").alias("pay_month"), F.lit(None).cast("int").alias("month_no"),
+        "income", "spend", "net_inv",
+    ))
+    return year.select("ledger_id", "months", "deficit_months").join(
+        derived.drop("pay_month", "month_no"), "ledger_id"
+    )
+
+
 def cash_allocation(flow: DataFrame) -> DataFrame:
     """Three rows a month: leftover in the account (clamped at 0), invested, spent; with shares."""
     segments = F.array(
