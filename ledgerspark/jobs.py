@@ -75,9 +75,14 @@ def ledger_of(spark: SparkSession, tables_dir: str, landed: DataFrame | None = N
     return pages.build_ledger(landed, taxonomy, calendar)
 
 
-def params_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+def params_of(spark: SparkSession, tables_dir: str, every_ledger: bool = True) -> DataFrame:
+    """Per-ledger parameters. With `every_ledger` off, only ledgers found in the parameter
+    tables get a row (enough for consumers that left-join from ledger rows and apply the
+    defaults themselves), which spares a pass over the landed pages."""
+    settings = tables.read_ledger_settings(spark, tables_dir)
+    ids = tables.read_landed_pages(spark, tables_dir) if every_ledger else settings
     return dimensions.load_dimensions(
-        tables.read_landed_pages(spark, tables_dir).select("ledger_id"),
+        ids.select("ledger_id"),
         tables.read_ledger_settings(spark, tables_dir),
         tables.read_spending_caps(spark, tables_dir),
         tables.read_debts(spark, tables_dir),
@@ -167,7 +172,7 @@ def analysis_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def third_party_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     analysis = selections.analysis_expenses(ledger_of(spark, tables_dir))
-    return selections.third_party_expenses(analysis, params_of(spark, tables_dir))
+    return selections.third_party_expenses(analysis, params_of(spark, tables_dir, every_ledger=False))
 
 
 def asset_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,12 +302,12 @@ def installment_detail(
 def budget_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = ledger_of(spark, tables_dir)
     return goals.budget_actuals(
-        periods.available_months(ledger), selections.real_expenses(ledger), params_of(spark, tables_dir)
+        periods.available_months(ledger), selections.real_expenses(ledger), params_of(spark, tables_dir, every_ledger=False)
     )
 
 
 def investment_goal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return goals.investment_goal(monthly_totals(spark, tables_dir), params_of(spark, tables_dir))
+    return goals.investment_goal(monthly_totals(spark, tables_dir), params_of(spark, tables_dir, every_ledger=False))
 
 
 def budget_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,7 +320,7 @@ def budget_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = ledger_of(spark, tables_dir)
-    params = params_of(spark, tables_dir)
+    params = params_of(spark, tables_dir, every_ledger=False)
     totals = cashflow.monthly_totals(ledger)
     variance = goals.budget_variance(
         goals.budget_actuals(periods.available_months(ledger), selections.real_expenses(ledger), params)

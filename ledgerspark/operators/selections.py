@@ -14,6 +14,7 @@ from ledgerspark.functions.rules import is_card_bill, is_card_payee, matches_own
 from ledgerspark.schemas import MONEY
 from ledgerspark.vocabulary import (
     CARD_BILL_LABEL,
+    DEFAULT_OWNER_NAME,
     FIXED_INCOME_CATEGORY,
     INVESTMENT_GROUP,
     LIABILITY_CATEGORIES,
@@ -83,14 +84,14 @@ def third_party_expenses(analysis: DataFrame, params: DataFrame) -> DataFrame:
     Drops payee 'N/A', card payees ('cartão'/'cartao' in any case) and payees matching the
     owner's name as an unanchored, case-insensitive regular expression.
     """
-    names = params.select("ledger_id", "own_name")
+    names = params.select("ledger_id", F.coalesce(F.col("own_name"), F.lit(DEFAULT_OWNER_NAME)).alias("own_name"))
     payee = F.col("payee")
     kept = (
         analysis.join(names, "ledger_id", "left")
         .filter(
             (payee != MISSING_TEXT)
             & ~is_card_payee(payee)
-            & ~F.coalesce(matches_own_name(payee, F.col("own_name")), F.lit(False))
+            & ~matches_own_name(payee, F.coalesce(F.col("own_name"), F.lit(DEFAULT_OWNER_NAME)))
         )
     )
     return kept.select(*analysis.columns)
