@@ -20,8 +20,13 @@ def names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Full DuckDB query for report `name`."""
+    return with_prelude((_HERE / f"{name}.sql").read_text())
+
+
+def with_prelude(body: str) -> str:
+    """A query body (a SELECT, or further CTEs starting with ',') after the shared prelude."""
     prelude = (_HERE / "ledger_prelude.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text().strip()
+    body = body.strip()
     if body.startswith(","):
         return f"WITH {prelude}{body}"
     return f"WITH {prelude}\n{body}"

@@ -54,26 +54,29 @@ def read_debts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "debts", schemas.DEBTS)
 
 
+# An API response file plus the fetch columns its folder names carry.
+API_RESPONSE_FILES = T.StructType(schemas.API_RESPONSE.fields + [
+    T.StructField("ledger_id", T.LongType()),
+    T.StructField("snapshot_us", T.LongType()),
+    T.StructField("response_no", T.IntegerType()),
+])
+
+
 def read_api_responses(spark: SparkSession, path: str) -> DataFrame:
     """Landed API response files (JSON, one response per file) as landed page rows.
 
     Concatenates the `results` of every response; a response without `results` adds nothing.
-    Files sit at `<path>/ledger_id=<id>/snapshot_ms=<epoch millis>/response_no=<n>/<name>.json`,
+    Files sit at `<path>/ledger_id=<id>/snapshot_us=<epoch microseconds>/response_no=<n>/*.json`,
     so partition discovery supplies the fetch columns and prunes by ledger or fetch.
     """
-    schema = T.StructType(schemas.API_RESPONSE.fields + [
-        T.StructField("ledger_id", T.LongType()),
-        T.StructField("snapshot_ms", T.LongType()),
-        T.StructField("response_no", T.IntegerType()),
-    ])
-    raw = spark.read.schema(schema).option("multiLine", True).json(path)
+    raw = spark.read.schema(API_RESPONSE_FILES).option("multiLine", True).json(path)
     pages = raw.select(
-        "ledger_id", "snapshot_ms", "response_no", "has_more", "next_cursor",
+        "ledger_id", "snapshot_us", "response_no", "has_more", "next_cursor",
         F.explode("results").alias("page"),
     )
     return pages.select(
         "ledger_id",
-        F.timestamp_millis("snapshot_ms").alias("snapshot_at"),
+        F.timestamp_micros("snapshot_us").alias("snapshot_at"),
         "response_no",
         F.coalesce(F.col("has_more"), F.lit(False)).alias("has_more"),
         "next_cursor",

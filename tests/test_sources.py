@@ -26,7 +26,7 @@ def test_api_responses_become_landed_rows(spark, tmp_path):
                  1: {"results": [empty], "has_more": False, "next_cursor": None},
                  2: {"has_more": False}}
     for n, body in responses.items():
-        folder = tmp_path / "ledger_id=7" / "snapshot_ms=1767225600000" / f"response_no={n}"
+        folder = tmp_path / "ledger_id=7" / "snapshot_us=1767225600000000" / f"response_no={n}"
         folder.mkdir(parents=True)
         (folder / "part.json").write_text(json.dumps(body))
     landed = tables.read_api_responses(spark, str(tmp_path))
