@@ -14,7 +14,9 @@ def check_snapshot_completeness(landed: DataFrame) -> DataFrame:
     A fetch is complete when its response numbers are exactly 0..last, every response but the
     last said more follow, and the last did not. Exact copies of rows change nothing.
     """
-    responses = landed.groupBy(*FETCH_KEY, "response_no").agg(F.bool_or("has_more").alias("more"))
+    # One shuffle by fetch: every later aggregation and the join reuse this partitioning.
+    rows = landed.select(*FETCH_KEY, "response_no", "page_id", "has_more").repartition(*FETCH_KEY)
+    responses = rows.groupBy(*FETCH_KEY, "response_no").agg(F.bool_or("has_more").alias("more"))
     per_fetch = responses.groupBy(*FETCH_KEY).agg(
         F.count(F.lit(1)).alias("responses"),
         F.max("response_no").alias("last_response"),
@@ -22,7 +24,7 @@ def check_snapshot_completeness(landed: DataFrame) -> DataFrame:
         F.count_if(F.col("more")).alias("_with_more"),
         F.max_by(F.col("more"), F.col("response_no")).alias("_last_more"),
     )
-    pages = landed.groupBy(*FETCH_KEY).agg(F.countDistinct("page_id").alias("pages"))
+    pages = rows.groupBy(*FETCH_KEY).agg(F.countDistinct("page_id").alias("pages"))
     complete = (
         (F.col("_first") == 0)
         & (F.col("responses") == F.col("last_response").cast("long") + 1)
@@ -36,7 +38,9 @@ def check_snapshot_completeness(landed: DataFrame) -> DataFrame:
 
 def page_change_feed(landed: DataFrame) -> DataFrame:
     """Every distinct page version as insert, update or delete, numbered in version order."""
-    versions = landed.groupBy("ledger_id", "page_id", "last_edited_time").agg(
+    # One shuffle by page: the version aggregation and the numbering window reuse it.
+    rows = landed.select("ledger_id", "page_id", "last_edited_time", "snapshot_at", "archived")
+    versions = rows.repartition("ledger_id", "page_id").groupBy("ledger_id", "page_id", "last_edited_time").agg(
         F.min("snapshot_at").alias("first_landed_at"),
         F.bool_or("archived").alias("_archived"),
     )
