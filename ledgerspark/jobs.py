@@ -265,6 +265,11 @@ def top_payees(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return breakdowns.top_payees(third_party_expenses(spark, tables_dir), k)
 
 
+def payee_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Third-party spending per payee and month with the payee's running total."""
+    return breakdowns.payee_trend(third_party_expenses(spark, tables_dir))
+
+
 # ---- installments --------------------------------------------------------------------------
 
 def parse_installments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,3 +98,16 @@ def top_payees(third_party: DataFrame, k: int = 10) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("ledger_id", "payee", "rank", "total")
     )
+
+
+def payee_trend(third_party: DataFrame) -> DataFrame:
+    """Third-party spending per ledger, payee and payment-month label, in calendar order,
+    with the payee's running total, to see which payees grow over the year."""
+    monthly = third_party.groupBy("ledger_id", "payee", "pay_month", "month_no").agg(
+        money_sum(F.col("abs_amount")).alias("total")
+    )
+    numbered = number_small_groups(monthly, ["ledger_id", "payee"], calendar_order())
+    running = Window.partitionBy("ledger_id", "payee").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    return numbered.withColumn("cumulative", F.sum("total").over(running).cast("decimal(18,2)")).select(
+        "ledger_id", "payee", "pay_month", "month_no", "total", "position", "cumulative"
+    )
