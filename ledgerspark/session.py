@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for; a cluster's own settings take precedence when already set.
+# Settings the jobs are tuned for. `conf` passed to get_session overrides any of them.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
