@@ -28,6 +28,11 @@ def first_fragment_text(p: Column, kind: str = "rich_text") -> Column:
     return F.coalesce(F.get(p.getField(kind), 0).getField("plain_text"), F.lit(MISSING_TEXT))
 
 
+def first_person(p: Column) -> Column:
+    """A people property's first person's name; 'N/A' if absent or empty."""
+    return F.coalesce(F.get(p.getField("people"), 0).getField("name"), F.lit(MISSING_TEXT))
+
+
 def title_text(p: Column) -> Column:
     """A title's first fragment; 'Sem Título' when the property exists with no fragment, 'N/A' when absent."""
     fragments = p.getField("title")

@@ -53,3 +53,29 @@ def test_report_round_trip(spark, sample_dir, tmp_path, fmt):
 
 def test_absent_property_marker_is_not_data():
     assert properties(bank=ABSENT)["Banco"] is None
+
+
+def test_people_property_takes_the_first_name(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerspark.functions.properties import first_person
+
+    # Made-up people properties: two names, none, and an absent property.
+    df = spark.createDataFrame(
+        [({"people": [{"name": "Bia"}, {"name": "Caio"}]},), ({"people": []},), (None,)],
+        "p struct<people: array<struct<name: string>>>",
+    )
+    assert [r[0] for r in df.select(first_person(F.col("p"))).collect()] == ["Bia", "N/A", "N/A"]
+
+
+def test_localized_columns(spark, sample_dir):
+    from ledgerspark.operators.formatting import localize_columns
+
+    rows = localize_columns(
+        jobs.expense_statement(spark, sample_dir).filter("txn_date IS NOT NULL").limit(5),
+        money=["amount"], dates=["txn_date"], with_currency=True,
+    ).collect()
+    for r in rows:
+        assert r.amount.startswith("-R$ ") and "," in r.amount
+        day, month, year = r.txn_date.split("/")
+        assert len(day) == 2 and len(month) == 2 and len(year) == 4
