@@ -54,16 +54,34 @@ def _write(df: DataFrame, reports_dir: str, view: str, table: str) -> None:
     write_report(df, os.path.join(reports_dir, view, table), sort_by=["ledger_id"])
 
 
+def _stored(df: DataFrame, reports_dir: str, view: str, table: str) -> DataFrame:
+    """Write a table that later tables are derived from, and continue from the stored copy."""
+    path = os.path.join(reports_dir, view, table)
+    write_report(df, path, sort_by=["ledger_id"])
+    return read_report(df.sparkSession, path)
+
+
+def stored_totals(ledger: DataFrame, reports_dir: str) -> DataFrame:
+    """Monthly totals written once; the health and goals views both start from them."""
+    return _stored(cashflow.monthly_totals(ledger), reports_dir, "health", "monthly_totals")
+
+
+def _months(totals: DataFrame) -> DataFrame:
+    """Available months: monthly totals hold exactly one row per ledger and known month."""
+    return totals.select(*MONTH_KEY)
+
+
 def _at_month(df: DataFrame, month: DataFrame) -> DataFrame:
     """Rows of `df` at each ledger's chosen month."""
     chosen = month.select("ledger_id", "month_no")
     return df.join(chosen, ["ledger_id", "month_no"], "left_semi").select(*df.columns)
 
 
-def health_view(ledger: DataFrame, as_of: dt.date, reports_dir: str) -> DataFrame:
-    """Reporting month's cash flow; writes its allocation, net invested, bank spending and statements."""
-    month = periods.default_month(periods.available_months(ledger), as_of)
-    totals = cashflow.monthly_totals(ledger)
+def health_view(ledger: DataFrame, as_of: dt.date, reports_dir: str, totals: DataFrame | None = None) -> DataFrame:
+    """Reporting month's cash flow; writes monthly totals, the month's allocation, net
+    invested, bank spending and statements."""
+    totals = totals if totals is not None else stored_totals(ledger, reports_dir)
+    month = periods.default_month(_months(totals), as_of)
     flow = cashflow.cash_flow(totals)
     expenses = selections.real_expenses(ledger)
     _write(_at_month(cashflow.cash_allocation(flow), month), reports_dir, "health", "cash_allocation")
@@ -103,23 +121,25 @@ def projection_view(
     """Projected cost per month; writes the schedule, projected months, per-month details and
     the labels skipped as too long."""
     parsed = installments.parse_installments(ledger)
-    expanded = installments.expand_installments(parsed, as_of, max_remaining)
-    _write(expanded, reports_dir, "projection", "schedule")
+    expanded = _stored(installments.expand_installments(parsed, as_of, max_remaining), reports_dir, "projection", "schedule")
     _write(installments.projected_months(expanded), reports_dir, "projection", "projected_months")
     _write(installments.installment_details(expanded), reports_dir, "projection", "details")
     _write(installments.long_installments(parsed, max_remaining), reports_dir, "projection", "skipped_labels")
     return installments.projected_cost(expanded)
 
 
-def goals_view(ledger: DataFrame, params: DataFrame, as_of: dt.date, reports_dir: str) -> DataFrame:
+def goals_view(
+    ledger: DataFrame, params: DataFrame, as_of: dt.date, reports_dir: str, totals: DataFrame | None = None
+) -> DataFrame:
     """Evaluation month's investment result; writes cap variance, segments and labels."""
-    available = periods.available_months(ledger)
+    totals = totals if totals is not None else stored_totals(ledger, reports_dir)
+    available = _months(totals)
     month = periods.evaluation_month(available, as_of)
-    goal = goals.investment_goal(cashflow.monthly_totals(ledger), params)
-    variance = _at_month(
-        goals.budget_variance(goals.budget_actuals(available, selections.real_expenses(ledger), params)), month
+    goal = goals.investment_goal(totals, params)
+    variance = _stored(
+        _at_month(goals.budget_variance(goals.budget_actuals(available, selections.real_expenses(ledger), params)), month),
+        reports_dir, "goals", "budget_variance",
     )
-    _write(variance, reports_dir, "goals", "budget_variance")
     _write(goals.budget_segments(variance), reports_dir, "goals", "budget_segments")
     _write(formatting.variance_labels(_at_month(goal, month), variance), reports_dir, "goals", "variance_labels")
     return _at_month(goal, month)
@@ -158,12 +178,13 @@ def refresh_dashboard(
     write_report(dimensions.load_dimensions(landed.select("ledger_id"), settings, caps, debts), params_path)
     params = read_report(spark, params_path)
 
+    totals = stored_totals(ledger, reports_dir)
     views = {
-        "health": health_view(ledger, as_of, reports_dir),
+        "health": health_view(ledger, as_of, reports_dir, totals),
         "history": history_view(ledger, reports_dir),
         "cost": cost_view(ledger, params, reports_dir),
         "projection": projection_view(ledger, as_of, reports_dir),
-        "goals": goals_view(ledger, params, as_of, reports_dir),
+        "goals": goals_view(ledger, params, as_of, reports_dir, totals),
         "wealth": wealth_view(ledger, params, reports_dir),
     }
     for name, df in views.items():
@@ -171,7 +192,7 @@ def refresh_dashboard(
     stored = {name: read_report(spark, os.path.join(reports_dir, name, "headline")) for name in views}
 
     ledgers = ledger.select("ledger_id").distinct()
-    available = periods.available_months(ledger)
+    available = _months(totals)
     report = periods.default_month(available, as_of).select("ledger_id", F.col("pay_month").alias("report_month"))
     evaluation = periods.evaluation_month(available, as_of).select("ledger_id", F.col("pay_month").alias("eval_month"))
     health = stored["health"].select("ledger_id", "income", "spend", "invested", "free_cash", "savings_rate")
