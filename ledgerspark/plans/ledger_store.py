@@ -72,12 +72,21 @@ def create_store(
     """(Re)build the store from landed rows, replacing any previous content."""
     state = build_page_state(landed, taxonomy, calendar).withColumn("bucket", bucket_of(F.col("ledger_id"), buckets))
     (
-        state.repartition("bucket", "ledger_id").sortWithinPartitions("ledger_id")
+        _bucket_order(state)
         .write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy("bucket").parquet(_pages_path(root))
     )
 
 
+def _bucket_order(df: DataFrame) -> DataFrame:
+    """Range-partition rows by (bucket, ledger, page) so each task writes a few buckets.
+
+    Tasks cover contiguous key ranges: a task writes one file per bucket it spans, and a
+    very large ledger is cut by page id across several tasks instead of landing in one.
+    """
+    return df.repartitionByRange("bucket", "ledger_id", "txn_id").sortWithinPartitions("bucket", "ledger_id", "txn_id")
+
+
 def merge_into_store(
     batch: DataFrame, taxonomy: DataFrame, calendar: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS
 ) -> list[int]:
@@ -125,7 +134,7 @@ def replace_buckets(df: DataFrame, path: str, staging: str) -> None:
     """
     spark = df.sparkSession
     columns = df.columns
-    df.repartition("bucket", "ledger_id").sortWithinPartitions("ledger_id").write.partitionBy("bucket").parquet(staging)
+    _bucket_order(df).write.partitionBy("bucket").parquet(staging)
     (
         spark.read.parquet(staging).select(*columns)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
