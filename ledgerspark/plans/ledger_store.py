@@ -79,12 +79,13 @@ def create_store(
 
 
 def _bucket_order(df: DataFrame) -> DataFrame:
-    """Range-partition rows by (bucket, ledger, page) so each task writes a few buckets.
+    """Range-partition rows by (bucket, ledger, row key) so each task writes a few buckets.
 
     Tasks cover contiguous key ranges: a task writes one file per bucket it spans, and a
     very large ledger is cut by page id across several tasks instead of landing in one.
     """
-    return df.repartitionByRange("bucket", "ledger_id", "txn_id").sortWithinPartitions("bucket", "ledger_id", "txn_id")
+    keys = ["bucket", "ledger_id"] + [c for c in ("txn_id", "month_no", "pay_month") if c in df.columns]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def merge_into_store(
