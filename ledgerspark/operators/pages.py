@@ -67,12 +67,11 @@ def latest_versions(flat: DataFrame) -> DataFrame:
     """Keep each page's current version: the greatest (last_edited_time, snapshot_at, response_no).
 
     Copies, re-sends and stale versions collapse here; an archived current version is kept
-    (it is the page's deletion) so callers decide whether to drop it. Rows that tie on the
-    version but differ are ordered by their content, so a recomputed partition (after a lost
-    executor) picks the same winner.
+    (it is the page's deletion) so callers decide whether to drop it. On a full tie a
+    deletion wins. The order names no text column, so a report reads and shuffles only the
+    properties it uses.
     """
-    tie_break = ["archived", *FLAT_COLUMNS]
-    order = [F.col(c).desc() for c in VERSION_ORDER] + [F.col(c).asc_nulls_first() for c in tie_break if c in flat.columns]
+    order = [F.col(c).desc() for c in VERSION_ORDER] + [F.col("archived").desc()]
     w = Window.partitionBy("ledger_id", "page_id").orderBy(*order)
     return flat.withColumn("_version_rank", F.row_number().over(w)).filter("_version_rank = 1").drop("_version_rank")
 

@@ -23,11 +23,23 @@ def test_no_python_or_cartesian(spark, sample_dir, name):
         assert forbidden not in plan
 
 
+def scanned_schemas(df) -> list[str]:
+    """The schema each file scan of the physical plan reads."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    schemas = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.nodeName().startswith("Scan parquet") or "FileSourceScan" in leaf.getClass().getName():
+            schemas.append(leaf.requiredSchema().simpleString())
+    return schemas
+
+
 def test_scan_reads_only_needed_fields(spark, sample_dir):
-    plan = plan_of(jobs.cash_flow(spark, sample_dir))
-    scan = [line for line in plan.splitlines() if "landed_pages" in line and "ReadSchema" in line][0]
-    schema = scan[scan.index("ReadSchema"):]
-    assert "Favorecido" not in schema and "Descrição" not in schema and "next_cursor" not in schema
+    landed = [s for s in scanned_schemas(jobs.cash_flow(spark, sample_dir)) if "properties" in s]
+    assert landed
+    for schema in landed:
+        for unused in ("Favorecido", "Descrição", "Parcela", "Banco", "Transação", "next_cursor", "has_more"):
+            assert unused not in schema, (unused, schema)
 
 
 def test_cutoff_is_pushed_to_the_scan(spark, sample_dir):
