@@ -91,9 +91,12 @@ def params_of(spark: SparkSession, tables_dir: str, every_ledger: bool = True) -
 
 # ---- ingest --------------------------------------------------------------------------------
 
-def ingest_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current typed ledger: one row per live page."""
-    return ledger_of(spark, tables_dir)
+def ingest_ledger(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Build the current typed ledger (one row per live page), write it as a table and
+    return the stored table. Default location: the workspace, keyed by the input folder."""
+    path = out_path or os.path.join(_state_dir(spark, "tables", tables_dir), "ledger")
+    reports.write_report(ledger_of(spark, tables_dir), path, sort_by=["ledger_id"])
+    return reports.read_report(spark, path)
 
 
 def ledger_as_of(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
@@ -376,11 +379,15 @@ def page_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.page_change_feed(tables.read_landed_pages(spark, tables_dir))
 
 
-def validate_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_landed_pages(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the quarantine report of landed rows breaking an ingest expectation and return it.
+    Flagged rows still go through ingest. Default location: the workspace."""
     taxonomy, calendar = lookups(spark, tables_dir)
     landed = tables.read_landed_pages(spark, tables_dir)
     flat = pages.flatten_pages(landed.withColumn("number_missing", quality.number_missing()), keep=["number_missing"])
-    return quality.validate_landed_pages(flat, taxonomy, calendar)
+    path = out_path or os.path.join(_state_dir(spark, "tables", tables_dir), "quarantine")
+    reports.write_report(quality.validate_landed_pages(flat, taxonomy, calendar), path, sort_by=["ledger_id"])
+    return reports.read_report(spark, path)
 
 
 def ledger_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,11 +168,12 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Rebuild the ledger and every view's tables; return one headline row per ledger.
 
-    Writes, in order: fetch completeness, the typed ledger, the ledger parameters, then the
-    six views. Headline figures are read back from the written view tables.
+    Writes, in order: fetch completeness and the incomplete fetches, the typed ledger, the
+    ledger parameters, then the six views. Headline figures are read back from the written view tables.
     """
     spark = landed.sparkSession
-    write_report(changes.check_snapshot_completeness(landed), os.path.join(reports_dir, "fetch_completeness"))
+    fetches = _stored(changes.check_snapshot_completeness(landed), reports_dir, "fetches", "completeness")
+    _write(fetches.filter(~F.col("complete")), reports_dir, "fetches", "incomplete")
     ledger = stored_ledger(landed, taxonomy, calendar, reports_dir)
     params_path = os.path.join(reports_dir, "ledger_params")
     write_report(dimensions.load_dimensions(landed.select("ledger_id"), settings, caps, debts), params_path)

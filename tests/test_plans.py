@@ -48,7 +48,7 @@ def test_cutoff_is_pushed_to_the_scan(spark, sample_dir):
 
 
 def test_lookups_are_broadcast(spark, sample_dir):
-    plan = plan_of(jobs.ingest_ledger(spark, sample_dir))
+    plan = plan_of(jobs.ledger_of(spark, sample_dir))
     assert plan.count("BroadcastHashJoin") >= 2
 
 
@@ -59,5 +59,5 @@ def test_monthly_measures_combine_before_the_shuffle(spark, sample_dir):
 
 
 def test_version_collapse_is_keyed_by_page(spark, sample_dir):
-    plan = plan_of(jobs.ingest_ledger(spark, sample_dir))
+    plan = plan_of(jobs.ledger_of(spark, sample_dir))
     assert "hashpartitioning(ledger_id#" in plan and "page_id#" in plan.split("hashpartitioning(ledger_id#")[1].split(")")[0]
