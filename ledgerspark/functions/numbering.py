@@ -2,9 +2,11 @@
 
 A plain `row_number()` over `partitionBy(group)` sends a whole group to one task, so a hot
 group (one ledger can hold a large share of all rows) becomes one huge sort. Here each group
-is cut into chunks by coarse keys that are monotone in the sort order. Chunks are numbered
-independently, and each chunk's starting offset comes from a small table of chunk sizes.
-The result equals `row_number()` over the whole group.
+is cut into chunks by keys that are monotone in the sort order. Chunks are numbered
+independently, and each chunk's starting offset is the number of rows in earlier chunks,
+taken from a small table of chunk sizes. When that table can itself be large for one group,
+a coarser level of chunks splits it the same way. The result equals `row_number()` over the
+whole group.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ class Chunk:
     expr: Column
     ascending: bool = True
 
+    def sort(self) -> Column:
+        return F.col(self.name).asc() if self.ascending else F.col(self.name).desc()
+
 
 def number_within(
     df: DataFrame,
@@ -31,25 +36,41 @@ def number_within(
     order: list[Column],
     chunks: list[Chunk],
     name: str = "position",
+    coarser: list[list[Chunk]] | None = None,
 ) -> DataFrame:
-    """Add `name`: 1-based row number within `group_cols` in `order` (which must be total)."""
+    """Add `name`: 1-based row number within `group_cols` in `order` (which must be total).
+
+    `chunks` split each group; each list in `coarser` splits the chunk-size table of the level
+    before it, its expressions written over that level's chunk names.
+    """
+    before = _rows_before(df.withColumn("_one", F.lit(1).cast("long")), group_cols, order, chunks, coarser or [], "_one")
+    return before.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before", "_one")
+
+
+def _rows_before(
+    df: DataFrame, group_cols: list[str], order: list[Column], chunks: list[Chunk],
+    coarser: list[list[Chunk]], weight: str,
+) -> DataFrame:
+    """Add `_before`: the sum of `weight` over rows of the same group that sort earlier."""
+    if not chunks:
+        earlier = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn("_before", F.coalesce(F.sum(weight).over(earlier), F.lit(0)).cast("long"))
     chunk_cols = [c.name for c in chunks]
     keyed = df.select("*", *[c.expr.alias(c.name) for c in chunks])
-    sizes = keyed.groupBy(*group_cols, *chunk_cols).agg(F.count(F.lit(1)).alias("_chunk_rows"))
-    chunk_order = [F.col(c.name).asc() if c.ascending else F.col(c.name).desc() for c in chunks]
-    before = Window.partitionBy(*group_cols).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *[F.col(c).alias(f"_o_{c}") for c in group_cols + chunk_cols],
-        F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_chunk_offset"),
-    )
+    sizes = keyed.groupBy(*group_cols, *chunk_cols).agg(F.sum(weight).cast("long").alias("_size"))
+    offsets = _rows_before(
+        sizes, group_cols, [c.sort() for c in chunks], coarser[0] if coarser else [], coarser[1:], "_size"
+    ).select(*[F.col(c).alias(f"_o_{c}") for c in group_cols + chunk_cols], F.col("_before").alias("_offset"))
     cond = None
     for c in group_cols + chunk_cols:
         term = keyed[c].eqNullSafe(offsets[f"_o_{c}"])
         cond = term if cond is None else cond & term
     joined = keyed.join(offsets, cond, "inner")
-    within = Window.partitionBy(*group_cols, *chunk_cols).orderBy(*order)
-    numbered = joined.withColumn(name, (F.col("_chunk_offset") + F.row_number().over(within)).cast("int"))
-    return numbered.drop(*chunk_cols, "_chunk_offset", *[f"_o_{c}" for c in group_cols + chunk_cols])
+    earlier = Window.partitionBy(*group_cols, *chunk_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    return joined.withColumn("_before", (F.col("_offset") + within).cast("long")).drop(
+        *chunk_cols, "_offset", *[f"_o_{c}" for c in group_cols + chunk_cols]
+    )
 
 
 def number_small_groups(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "position") -> DataFrame:

@@ -32,3 +32,21 @@ def test_descending_chunk(spark):
     chunked = number_within(rows, ["g"], order, [Chunk("_a", F.col("a"), ascending=False)], name="pos")
     plain = rows.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(chunked.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_two_level_chunks(spark):
+    # Made-up rows: one group with many distinct amounts, numbered through a coarser band level.
+    rows = spark.range(0, 3000).select(
+        F.when(F.col("id") % 4 == 0, F.lit(2)).otherwise(F.lit(1)).alias("g"),
+        ((F.col("id") * 7919) % 1013).cast("decimal(18,2)").alias("a"),
+        F.sha2(F.col("id").cast("string"), 256).alias("k"),
+    )
+    order = [F.col("a").desc(), F.col("k").asc()]
+    chunked = number_within(
+        rows, ["g"], order,
+        [Chunk("_a", F.col("a"), ascending=False), Chunk("_p", F.substring("k", 1, 2))],
+        name="pos",
+        coarser=[[Chunk("_band", F.floor(F.log2(F.col("_a").cast("double") + 1) * 16), ascending=False)]],
+    )
+    plain = rows.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(chunked.collect(), key=repr) == sorted(plain.collect(), key=repr)
