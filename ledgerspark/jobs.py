@@ -65,10 +65,12 @@ def lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def flat_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed row flattened (fetch columns, flat texts, stored amount)."""
     return pages.flatten_pages(tables.read_landed_pages(spark, tables_dir))
 
 
 def ledger_of(spark: SparkSession, tables_dir: str, landed: DataFrame | None = None) -> DataFrame:
+    """The typed ledger built from the landed pages (or from `landed`, when given)."""
     taxonomy, calendar = lookups(spark, tables_dir)
     if landed is None:
         landed = tables.read_landed_pages(spark, tables_dir)
@@ -146,49 +148,60 @@ def load_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- selections ----------------------------------------------------------------------------
 
 def filter_month(spark: SparkSession, tables_dir: str, month: str | None = None) -> DataFrame:
+    """Ledger rows of payment month `month` (exact label); every row when None."""
     return selections.filter_month(ledger_of(spark, tables_dir), month)
 
 
 def real_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows counted as spending in cash flow."""
     return selections.real_expenses(ledger_of(spark, tables_dir))
 
 
 def real_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows counted as income in cash flow (refunds included)."""
     return selections.real_income(ledger_of(spark, tables_dir))
 
 
 def investment_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows of investment categories, either sign."""
     return selections.investment_flows(ledger_of(spark, tables_dir))
 
 
 def gross_inflows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inflows for the history view (only the exact card-bill label excluded)."""
     return selections.gross_inflows(ledger_of(spark, tables_dir))
 
 
 def gross_outflows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outflows for the history view, with abs_amount."""
     return selections.gross_outflows(ledger_of(spark, tables_dir))
 
 
 def analysis_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outflows for cost analysis, with abs_amount."""
     return selections.analysis_expenses(ledger_of(spark, tables_dir))
 
 
 def third_party_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost-analysis outflows paid to third parties."""
     analysis = selections.analysis_expenses(ledger_of(spark, tables_dir))
     return selections.third_party_expenses(analysis, params_of(spark, tables_dir, every_ledger=False))
 
 
 def asset_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed-income and yield rows with their effect on the asset balance."""
     return selections.asset_impact(ledger_of(spark, tables_dir))
 
 
 def liability_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outflows that pay the house or the land debt."""
     return selections.liability_payments(ledger_of(spark, tables_dir))
 
 
 # ---- cash flow -----------------------------------------------------------------------------
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spending, income and net investment per ledger and known month."""
     return cashflow.monthly_totals(ledger_of(spark, tables_dir))
 
 
@@ -203,68 +216,83 @@ def ledger_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cash_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leftover, invested and spent amounts per month, with shares."""
     return cashflow.cash_allocation(cash_flow(spark, tables_dir))
 
 
 def net_invested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net amount invested per month, negative in months of net redemption."""
     return cashflow.net_invested(monthly_totals(spark, tables_dir))
 
 
 def spend_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cash-flow spending per ledger, month and bank."""
     return cashflow.spend_by_bank(real_expenses(spark, tables_dir))
 
 
 def expense_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spending rows per ledger-month, numbered chronologically."""
     return cashflow.statement(real_expenses(spark, tables_dir))
 
 
 def investment_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Investment rows per ledger-month, numbered chronologically."""
     return cashflow.statement(investment_flows(spark, tables_dir))
 
 
 # ---- periods -------------------------------------------------------------------------------
 
 def available_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid payment months present in each ledger."""
     return periods.available_months(ledger_of(spark, tables_dir))
 
 
 def default_month(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each ledger's reporting month for `as_of`."""
     return periods.default_month(available_months(spark, tables_dir), resolve_as_of(spark, as_of))
 
 
 def evaluation_month(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each ledger's goal-evaluation month for `as_of`."""
     return periods.evaluation_month(available_months(spark, tables_dir), resolve_as_of(spark, as_of))
 
 
 # ---- breakdowns ----------------------------------------------------------------------------
 
 def monthly_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed balance per payment-month label, calendar order, unknown labels last."""
     return breakdowns.monthly_balance(ledger_of(spark, tables_dir))
 
 
 def income_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross inflows by category and by category and description."""
     return breakdowns.income_tree(gross_inflows(spark, tables_dir))
 
 
 def outflow_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross outflows by group and by group and category."""
     return breakdowns.outflow_tree(gross_outflows(spark, tables_dir))
 
 
 def spend_by_month_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost-analysis spending per month label and group."""
     return breakdowns.spend_by_month_group(analysis_expenses(spark, tables_dir))
 
 
 def spend_drilldown(
     spark: SparkSession, tables_dir: str, group: str = ESSENTIALS_GROUP, month: str | None = None
 ) -> DataFrame:
+    """One group's cost-analysis spending by category and title, one month or all."""
     return breakdowns.spend_drilldown(analysis_expenses(spark, tables_dir), group, month)
 
 
 def expense_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups with cost-analysis spending per ledger, in sorted order."""
     return breakdowns.expense_groups(analysis_expenses(spark, tables_dir))
 
 
 def top_payees(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k payees with the most third-party spending per ledger."""
     return breakdowns.top_payees(third_party_expenses(spark, tables_dir), k)
 
 
@@ -276,6 +304,7 @@ def payee_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- installments --------------------------------------------------------------------------
 
 def parse_installments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows with a valid 'k/n' installment label and its numbers."""
     return installments.parse_installments(ledger_of(spark, tables_dir))
 
 
@@ -283,16 +312,19 @@ def expand_installments(
     spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
     max_remaining: int = MAX_REMAINING_INSTALLMENTS,
 ) -> DataFrame:
+    """One row per remaining installment, projected from `as_of`'s month."""
     return installments.expand_installments(
         parse_installments(spark, tables_dir), resolve_as_of(spark, as_of), max_remaining
     )
 
 
 def projected_cost(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Projected installment cost per ledger and calendar month."""
     return installments.projected_cost(expand_installments(spark, tables_dir, as_of))
 
 
 def projected_months(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Projected months per ledger in order of first occurrence."""
     return installments.projected_months(expand_installments(spark, tables_dir, as_of))
 
 
@@ -308,6 +340,7 @@ def installment_detail(
 # ---- goals ---------------------------------------------------------------------------------
 
 def budget_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cap and actual spending per ledger, available month and capped group."""
     ledger = ledger_of(spark, tables_dir)
     return goals.budget_actuals(
         periods.available_months(ledger), selections.real_expenses(ledger), params_of(spark, tables_dir, every_ledger=False)
@@ -315,18 +348,22 @@ def budget_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def investment_goal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly net investment against the ledger's target."""
     return goals.investment_goal(monthly_totals(spark, tables_dir), params_of(spark, tables_dir, every_ledger=False))
 
 
 def budget_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Room under and overrun above each monthly cap."""
     return goals.budget_variance(budget_actuals(spark, tables_dir))
 
 
 def budget_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within-cap, unused-room and overrun segments per capped group and month."""
     return goals.budget_segments(budget_variance(spark, tables_dir))
 
 
 def monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cash flow, investment goal and cap overruns per ledger-month."""
     ledger = ledger_of(spark, tables_dir)
     params = params_of(spark, tables_dir, every_ledger=False)
     totals = cashflow.monthly_totals(ledger)
@@ -339,43 +376,52 @@ def monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- wealth --------------------------------------------------------------------------------
 
 def asset_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening balance plus the year's fixed-income movements."""
     return wealth.asset_balance(asset_impact(spark, tables_dir), params_of(spark, tables_dir))
 
 
 def net_worth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asset balance minus the configured house and land debts."""
     params = params_of(spark, tables_dir)
     return wealth.net_worth(wealth.asset_balance(asset_impact(spark, tables_dir), params), params)
 
 
 def liability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured debt, amount paid and remainder per liability."""
     return wealth.liability_summary(liability_payments(spark, tables_dir), params_of(spark, tables_dir))
 
 
 def liability_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount paid per liability and payment month."""
     return wealth.liability_by_month(liability_payments(spark, tables_dir))
 
 
 def asset_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly asset impact, running total and balance."""
     return wealth.asset_running_balance(asset_impact(spark, tables_dir), params_of(spark, tables_dir))
 
 
 # ---- rendering -----------------------------------------------------------------------------
 
 def localize_report(spark: SparkSession, tables_dir: str, with_currency: bool = False) -> DataFrame:
+    """Cash flow rendered as Brazilian money and percentage text."""
     return formatting.localize_report(cash_flow(spark, tables_dir), with_currency)
 
 
 def variance_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Investment-goal and cap results worded as the dashboard states them."""
     return formatting.variance_labels(investment_goal(spark, tables_dir), budget_variance(spark, tables_dir))
 
 
 # ---- fetch bookkeeping and quality ---------------------------------------------------------
 
 def check_snapshot_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every fetch landed all its API responses."""
     return changes.check_snapshot_completeness(tables.read_landed_pages(spark, tables_dir))
 
 
 def page_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page version as insert, update or delete, in version order."""
     return changes.page_change_feed(tables.read_landed_pages(spark, tables_dir))
 
 
@@ -391,6 +437,7 @@ def validate_landed_pages(spark: SparkSession, tables_dir: str, out_path: str |
 
 
 def ledger_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger, current rows that needed a default or fallback."""
     taxonomy, _ = lookups(spark, tables_dir)
     landed = tables.read_landed_pages(spark, tables_dir)
     return quality.ledger_quality_summary(landed, ledger_of(spark, tables_dir, landed), taxonomy)
