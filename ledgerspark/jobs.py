@@ -511,14 +511,22 @@ def wealth_view(spark: SparkSession, tables_dir: str, reports_dir: str | None =
 
 
 def refresh_dashboard(
-    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, reports_dir: str | None = None
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, reports_dir: str | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
-    """Scheduled rebuild of the ledger and all views; one headline row per ledger."""
+    """Scheduled rebuild of the ledger and all views; one headline row per ledger.
+
+    With `incremental`, landed files not seen by earlier runs are merged into the maintained
+    ledger store (the streaming job, run until caught up) and the views start from the store,
+    so a run costs the new fetches rather than the whole history.
+    """
     taxonomy, calendar = lookups(spark, tables_dir)
+    ledger = stream_ledger_updates(spark, tables_dir) if incremental else None
     return views.refresh_dashboard(
         tables.read_landed_pages(spark, tables_dir), taxonomy, calendar,
         tables.read_ledger_settings(spark, tables_dir), tables.read_spending_caps(spark, tables_dir),
         tables.read_debts(spark, tables_dir), resolve_as_of(spark, as_of), _reports_dir(spark, reports_dir),
+        ledger=ledger,
     )
 
 

@@ -165,16 +165,20 @@ def refresh_dashboard(
     debts: DataFrame,
     as_of: dt.date,
     reports_dir: str,
+    ledger: DataFrame | None = None,
 ) -> DataFrame:
     """Rebuild the ledger and every view's tables; return one headline row per ledger.
 
     Writes, in order: fetch completeness and the incomplete fetches, the typed ledger, the
-    ledger parameters, then the six views. Headline figures are read back from the written view tables.
+    ledger parameters, then the six views. Headline figures are read back from the written
+    view tables. With `ledger` given (for example a store kept current incrementally), the
+    views start from it instead of collapsing all landed versions again.
     """
     spark = landed.sparkSession
     fetches = _stored(changes.check_snapshot_completeness(landed), reports_dir, "fetches", "completeness")
     _write(fetches.filter(~F.col("complete")), reports_dir, "fetches", "incomplete")
-    ledger = stored_ledger(landed, taxonomy, calendar, reports_dir)
+    if ledger is None:
+        ledger = stored_ledger(landed, taxonomy, calendar, reports_dir)
     params_path = os.path.join(reports_dir, "ledger_params")
     write_report(dimensions.load_dimensions(landed.select("ledger_id"), settings, caps, debts), params_path)
     params = read_report(spark, params_path)

@@ -210,3 +210,9 @@ def test_refresh_dashboard(spark, golden, tmp_path):
     assert (row.report_month, row.eval_month, row.income, row.net_worth) == ("Janeiro", "Janeiro", D(8080), D(-239400))
     again = jobs.refresh_dashboard(spark, golden, AS_OF, str(tmp_path / "reports")).collect()
     assert again == rows
+
+
+def test_incremental_refresh_equals_full(spark, golden, tmp_path):
+    full = jobs.refresh_dashboard(spark, golden, AS_OF, str(tmp_path / "full")).collect()
+    incremental = jobs.refresh_dashboard(spark, golden, AS_OF, str(tmp_path / "incremental"), incremental=True).collect()
+    assert incremental == full
