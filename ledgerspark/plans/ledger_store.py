@@ -103,7 +103,8 @@ def merge_into_store(
         .withColumn("bucket", bucket_of(F.col("ledger_id"), buckets))
         .withColumn("_stored", F.lit(0))
     )
-    touched = [row[0] for row in incoming.select("bucket").distinct().collect()]
+    # At most `buckets` small integers reach the driver.
+    touched = [row[0] for row in batch.select(bucket_of(F.col("ledger_id"), buckets)).distinct().collect()]
     if not touched:
         return []
     pages_path = _pages_path(root)
