@@ -42,9 +42,26 @@ def is_card_payee(payee: Column) -> Column:
     return test
 
 
-def matches_own_name(payee: Column, own_name: Column) -> Column:
-    """Unanchored, case-insensitive (Unicode case) regular-expression search of the owner's name."""
-    return F.regexp_like(payee, F.concat(F.lit("(?iu)"), own_name))
+# Characters with a meaning in a regular expression, escaped when a name must match literally.
+REGEX_METACHARACTERS = r"([\\\[\](){}.*+?^$|])"
+
+
+def own_name_pattern(own_name: Column) -> Column:
+    """Case-insensitive (Unicode case) pattern of the owner's name, used as a regular expression.
+
+    A name that is not a valid expression (say, an unbalanced parenthesis) is matched literally
+    instead, so one ledger's setting cannot fail a job over all ledgers. Meant for the small
+    per-ledger parameter table: validity is checked by compiling the pattern once per ledger.
+    """
+    pattern = F.concat(F.lit("(?iu)"), own_name)
+    compiles = F.call_function("try_reflect", F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    literal = F.concat(F.lit("(?iu)"), F.regexp_replace(own_name, REGEX_METACHARACTERS, r"\\$1"))
+    return F.when(compiles.isNotNull(), pattern).otherwise(literal)
+
+
+def matches_own_name(payee: Column, pattern: Column) -> Column:
+    """Unanchored search of an owner-name pattern (see `own_name_pattern`) in the payee."""
+    return F.regexp_like(payee, pattern)
 
 
 def day_first_date(text: Column) -> Column:

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.rules import is_card_bill, is_card_payee, matches_own_name, names_investment
+from ledgerspark.functions.rules import (
+    is_card_bill,
+    is_card_payee,
+    matches_own_name,
+    names_investment,
+    own_name_pattern,
+)
 from ledgerspark.schemas import MONEY
 from ledgerspark.vocabulary import (
     CARD_BILL_LABEL,
@@ -84,14 +90,16 @@ def third_party_expenses(analysis: DataFrame, params: DataFrame) -> DataFrame:
     Drops payee 'N/A', card payees ('cartão'/'cartao' in any case) and payees matching the
     owner's name as an unanchored, case-insensitive regular expression.
     """
-    names = params.select("ledger_id", F.coalesce(F.col("own_name"), F.lit(DEFAULT_OWNER_NAME)).alias("own_name"))
+    names = params.select(
+        "ledger_id", own_name_pattern(F.coalesce(F.col("own_name"), F.lit(DEFAULT_OWNER_NAME))).alias("_own_pattern")
+    )
     payee = F.col("payee")
     kept = (
         analysis.join(names, "ledger_id", "left")
         .filter(
             (payee != MISSING_TEXT)
             & ~is_card_payee(payee)
-            & ~matches_own_name(payee, F.coalesce(F.col("own_name"), F.lit(DEFAULT_OWNER_NAME)))
+            & ~matches_own_name(payee, F.coalesce(F.col("_own_pattern"), F.lit(f"(?iu){DEFAULT_OWNER_NAME}")))
         )
     )
     return kept.select(*analysis.columns)

@@ -152,3 +152,13 @@ def test_fetch_completeness(spark, odd):
     fetches = {r.snapshot_at.replace(tzinfo=None): r for r in jobs.check_snapshot_completeness(spark, odd).collect()}
     first = fetches[at(0).replace(tzinfo=None)]
     assert (first.responses, first.last_response, first.complete) == (2, 1, False)
+
+
+def test_owner_name_that_is_not_a_pattern_matches_literally(spark, tmp_path):
+    # Made-up ledger whose owner name is not a valid regular expression.
+    rows = [page("o1", ledger_id=5, payee="Ana (casa"), page("o2", ledger_id=5, payee="Loja"),
+            page("o3", ledger_id=6, payee="Banana Boa"), page("o4", ledger_id=6, payee="Feira")]
+    settings = [(5, "db-5", "Ana (casa", 2026, None, None, T0), (6, "db-6", "ana", 2026, None, None, T0)]
+    folder = write_tables(spark, str(tmp_path / "names"), rows, settings)
+    kept = {r.txn_id for r in jobs.third_party_expenses(spark, folder).collect()}
+    assert kept == {"o2", "o4"}
