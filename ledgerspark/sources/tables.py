@@ -69,7 +69,19 @@ def read_api_responses(spark: SparkSession, path: str) -> DataFrame:
     Files sit at `<path>/ledger_id=<id>/snapshot_us=<epoch microseconds>/response_no=<n>/*.json`,
     so partition discovery supplies the fetch columns and prunes by ledger or fetch.
     """
-    raw = spark.read.schema(API_RESPONSE_FILES).option("multiLine", True).json(path)
+    return pages_from_responses(spark.read.schema(API_RESPONSE_FILES).option("multiLine", True).json(path))
+
+
+def stream_api_responses(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same rows as `read_api_responses`, read as a stream of newly landed files."""
+    reader = spark.readStream.schema(API_RESPONSE_FILES).option("multiLine", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return pages_from_responses(reader.json(path))
+
+
+def pages_from_responses(raw: DataFrame) -> DataFrame:
+    """One landed page row per page inside the `results` of each response row."""
     pages = raw.select(
         "ledger_id", "snapshot_us", "response_no", "has_more", "next_cursor",
         F.explode("results").alias("page"),

@@ -45,7 +45,7 @@ def run_until_caught_up(stream: DataFrame, apply_batch, checkpoint: str) -> None
 
 def stream_ledger_updates(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     taxonomy: DataFrame,
     calendar: DataFrame,
     store_root: str,
@@ -53,12 +53,17 @@ def stream_ledger_updates(
     buckets: int = ledger_store.DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Merge newly landed files into the store, then return the stored ledger."""
+    """Merge newly landed files into the store, then return the stored ledger.
+
+    `source` is a folder (or glob) of landed-page Parquet files, or any streaming DataFrame
+    of landed page rows, such as `sources.tables.stream_api_responses`.
+    """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         ledger_store.merge_into_store(batch, taxonomy, calendar, store_root, buckets)
 
-    run_until_caught_up(landed_stream(spark, source, max_files_per_trigger), apply_batch, checkpoint)
+    stream = source if isinstance(source, DataFrame) else landed_stream(spark, source, max_files_per_trigger)
+    run_until_caught_up(stream, apply_batch, checkpoint)
     return ledger_store.read_ledger(spark, store_root)
 
 

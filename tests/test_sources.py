@@ -79,3 +79,31 @@ def test_localized_columns(spark, sample_dir):
         assert r.amount.startswith("-R$ ") and "," in r.amount
         day, month, year = r.txn_date.split("/")
         assert len(day) == 2 and len(month) == 2 and len(year) == 4
+
+
+def test_api_responses_as_a_stream(spark, tmp_path):
+    from ledgerspark.functions.joins import bounded_broadcast
+    from ledgerspark.operators.pages import build_ledger
+    from ledgerspark.streaming import ledger_stream
+
+    # Made-up API responses of two fetches: the second edits the first page and deletes the other.
+    def response(n, snapshot_us, results):
+        folder = tmp_path / "landing" / "ledger_id=3" / f"snapshot_us={snapshot_us}" / f"response_no={n}"
+        folder.mkdir(parents=True)
+        (folder / "part.json").write_text(json.dumps({"results": results, "has_more": False, "next_cursor": None}))
+
+    def page(page_id, edited, amount, archived=False):
+        return {"id": page_id, "created_time": "2026-01-01T00:00:00Z", "last_edited_time": edited, "archived": archived,
+                "properties": properties(date="02/01/2026", category="Lazer", month="Janeiro", amount=amount)}
+
+    response(0, 1767225600000000, [page("a", "2026-01-01T00:00:00Z", 10.0), page("b", "2026-01-01T00:00:00Z", 20.0)])
+    response(0, 1767312000000000, [page("a", "2026-01-02T00:00:00Z", 15.0), page("b", "2026-01-02T00:00:00Z", 20.0, True)])
+    taxonomy = bounded_broadcast(tables.read_taxonomy(spark))
+    calendar = bounded_broadcast(tables.read_calendar(spark))
+    stream = tables.stream_api_responses(spark, str(tmp_path / "landing"), max_files_per_trigger=1)
+    streamed = ledger_stream.stream_ledger_updates(
+        spark, stream, taxonomy, calendar, str(tmp_path / "store"), str(tmp_path / "checkpoint"), buckets=2
+    ).collect()
+    batch = build_ledger(tables.read_api_responses(spark, str(tmp_path / "landing")), taxonomy, calendar).collect()
+    assert streamed == batch
+    assert [(r.txn_id, str(r.amount)) for r in streamed] == [("a", "-15.00")]
