@@ -2,8 +2,10 @@
 
 A tables folder holds `landed_pages`, `category_groups`, `pay_months`, `ledger_settings`,
 `spending_caps` and `debts` as Parquet. Every job takes `(spark, tables_dir)` plus optional
-parameters, builds its plan lazily and never collects rows to the driver (apart from the
-size check of the two fixed lookups before they are broadcast).
+parameters and never collects rows to the driver; the only values that reach it are the
+bucket numbers a store merge rewrites (at most the bucket count). Jobs that write tables
+(views, refresh, merge, streams, the typed ledger, the quarantine report) run those writes
+when called and return the stored result.
 
 The reporting date ("today") is a parameter. When it is not passed, the session setting
 `ledgerspark.as_of` (an ISO date) is used, and otherwise DEFAULT_AS_OF.
