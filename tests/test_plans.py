@@ -9,7 +9,9 @@ import pytest
 from ledgerspark import jobs
 
 HEADLINE = ["cash_flow", "monthly_balance", "top_payees", "expand_installments", "budget_variance",
-            "asset_running_balance", "expense_statement", "validate_landed_pages", "page_change_feed"]
+            "asset_running_balance", "expense_statement", "installment_detail", "page_change_feed",
+            "check_snapshot_completeness", "monthly_scorecard", "payee_trend", "ledger_quality_summary",
+            "income_tree", "spend_drilldown", "evaluation_month", "liability_summary"]
 
 
 def plan_of(df) -> str:
@@ -19,7 +21,8 @@ def plan_of(df) -> str:
 @pytest.mark.parametrize("name", HEADLINE)
 def test_no_python_or_cartesian(spark, sample_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, sample_dir))
-    for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
+                      "SinglePartition"):
         assert forbidden not in plan
 
 
