@@ -452,15 +452,17 @@ def write_report(
     spark: SparkSession, tables_dir: str, path: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Write the cash-flow report to `path` (default: the workspace) and read it back."""
-    path = path or f"{workspace_dir(spark)}/reports/cash_flow_{fmt}"
+    path = path or os.path.join(_state_dir(spark, "reports", tables_dir), f"cash_flow_{fmt}")
     reports.write_report(cash_flow(spark, tables_dir), path, fmt, sort_by=["ledger_id"])
     return reports.read_report(spark, path, fmt)
 
 
 # ---- views and the scheduled refresh -------------------------------------------------------
 
-def _reports_dir(spark: SparkSession, reports_dir: str | None) -> str:
-    return reports_dir or views.default_reports_dir(spark)
+def _reports_dir(spark: SparkSession, reports_dir: str | None, job: str, tables_dir: str) -> str:
+    """The folder a job writes its tables to: `reports_dir`, else a workspace folder of its
+    own per input folder, so one job's run never rewrites files another job's result reads."""
+    return reports_dir or os.path.join(_state_dir(spark, "reports", tables_dir), job)
 
 
 def _stored_ledger(spark: SparkSession, tables_dir: str, reports_dir: str) -> DataFrame:
@@ -472,19 +474,19 @@ def health_view(
     spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, reports_dir: str | None = None
 ) -> DataFrame:
     """Reporting month's cash flow of every ledger; writes the health view's tables."""
-    out = _reports_dir(spark, reports_dir)
+    out = _reports_dir(spark, reports_dir, "health_view", tables_dir)
     return views.health_view(_stored_ledger(spark, tables_dir, out), resolve_as_of(spark, as_of), out)
 
 
 def history_view(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Monthly balances of every ledger; writes the inflow and outflow trees."""
-    out = _reports_dir(spark, reports_dir)
+    out = _reports_dir(spark, reports_dir, "history_view", tables_dir)
     return views.history_view(_stored_ledger(spark, tables_dir, out), out)
 
 
 def cost_view(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Cost-analysis spending of every ledger; writes payees, groups and drilldowns."""
-    out = _reports_dir(spark, reports_dir)
+    out = _reports_dir(spark, reports_dir, "cost_view", tables_dir)
     return views.cost_view(_stored_ledger(spark, tables_dir, out), params_of(spark, tables_dir), out)
 
 
@@ -492,7 +494,7 @@ def projection_view(
     spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, reports_dir: str | None = None
 ) -> DataFrame:
     """Projected installment cost of every ledger; writes the schedule and details."""
-    out = _reports_dir(spark, reports_dir)
+    out = _reports_dir(spark, reports_dir, "projection_view", tables_dir)
     return views.projection_view(_stored_ledger(spark, tables_dir, out), resolve_as_of(spark, as_of), out)
 
 
@@ -500,7 +502,7 @@ def goals_view(
     spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, reports_dir: str | None = None
 ) -> DataFrame:
     """Evaluation month's investment result of every ledger; writes cap variance tables."""
-    out = _reports_dir(spark, reports_dir)
+    out = _reports_dir(spark, reports_dir, "goals_view", tables_dir)
     return views.goals_view(
         _stored_ledger(spark, tables_dir, out), params_of(spark, tables_dir), resolve_as_of(spark, as_of), out
     )
@@ -508,7 +510,7 @@ def goals_view(
 
 def wealth_view(spark: SparkSession, tables_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Asset balance and net worth of every ledger; writes debts and the balance's evolution."""
-    out = _reports_dir(spark, reports_dir)
+    out = _reports_dir(spark, reports_dir, "wealth_view", tables_dir)
     return views.wealth_view(_stored_ledger(spark, tables_dir, out), params_of(spark, tables_dir), out)
 
 
@@ -527,8 +529,8 @@ def refresh_dashboard(
     return views.refresh_dashboard(
         tables.read_landed_pages(spark, tables_dir), taxonomy, calendar,
         tables.read_ledger_settings(spark, tables_dir), tables.read_spending_caps(spark, tables_dir),
-        tables.read_debts(spark, tables_dir), resolve_as_of(spark, as_of), _reports_dir(spark, reports_dir),
-        ledger=ledger,
+        tables.read_debts(spark, tables_dir), resolve_as_of(spark, as_of),
+        _reports_dir(spark, reports_dir, "dashboard", tables_dir), ledger=ledger,
     )
 
 

@@ -28,17 +28,12 @@ from ledgerspark.operators import (
     selections,
     wealth,
 )
-from ledgerspark.session import workspace_dir
 from ledgerspark.sources.reports import read_report, write_report
 from ledgerspark.vocabulary import MAX_REMAINING_INSTALLMENTS
 
 MONTH_KEY = ["ledger_id", "pay_month", "month_no"]
 
 
-def default_reports_dir(spark: SparkSession) -> str:
-    return os.path.join(workspace_dir(spark), "reports")
-
-
 def stored_ledger(landed: DataFrame, taxonomy: DataFrame, calendar: DataFrame, reports_dir: str) -> DataFrame:
     """Build the typed ledger, write it under `reports_dir/ledger` and read it back.
 
