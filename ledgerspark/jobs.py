@@ -536,10 +536,15 @@ def refresh_dashboard(
 
 # ---- incremental ledger: merge and streams -------------------------------------------------
 
+# Layout version of the folders jobs keep in the workspace; a change of stored columns bumps
+# it, so a rerun never resumes from state written in an older layout.
+STATE_LAYOUT = 1
+
+
 def _state_dir(spark: SparkSession, kind: str, tables_dir: str) -> str:
     """A folder in the shared workspace owned by one job over one input folder, so reruns
     resume their own state and different inputs never mix."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{STATE_LAYOUT}:{os.path.abspath(tables_dir)}".encode()).hexdigest()[:16]
     return os.path.join(workspace_dir(spark), kind, key)
 
 
