@@ -72,3 +72,25 @@ def test_installment_labels(spark, labels):
         got = None if row.k is None or row.n is None else (row.k, row.n)
         assert got == expected, row.t
         assert row.bad == (row.t != "N/A" and expected is None), row.t
+
+
+def python_money(value, with_currency=False):
+    digits = f"{abs(value):,.2f}".replace(",", "X").replace(".", ",").replace("X", ".")
+    body = ("R$ " if with_currency else "") + digits
+    return "-" + body if value < 0 else body
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.decimals(min_value=-10**12, max_value=10**12, places=2, allow_nan=False), min_size=200, max_size=200),
+       st.lists(st.floats(min_value=-1000, max_value=1000, allow_nan=False), min_size=200, max_size=200))
+def test_brazilian_money_and_percent(spark, amounts, rates):
+    from ledgerspark.operators.formatting import money_text, percent_text
+
+    money = spark.createDataFrame([(a,) for a in amounts], "a decimal(18,2)").select(
+        "a", money_text(F.col("a")).alias("t"), money_text(F.col("a"), True).alias("c"))
+    for row in money.collect():
+        assert row.t == python_money(row.a), row.a
+        assert row.c == python_money(row.a, True), row.a
+    percent = spark.createDataFrame([(r,) for r in rates], "r double").select("r", percent_text(F.col("r")).alias("t"))
+    for row in percent.collect():
+        assert row.t == f"{row.r:.1f}%", row.r
