@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -50,3 +52,20 @@ def test_two_level_chunks(spark):
     )
     plain = rows.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(chunked.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(0, 30)), st.text("0123456789abcdef", min_size=1, max_size=6)),
+                min_size=1, max_size=400, unique_by=lambda t: (t[0], t[2])))
+def test_statement_numbering_on_generated_rows(spark, rows):
+    # Generated rows: groups, optional day offsets and ids, made up for the test.
+    df = spark.createDataFrame(rows, "g int, d int, k string").select(
+        "g", F.date_add(F.lit("2026-01-01").cast("date"), F.col("d")).alias("d"), "k")
+    order = [F.col("d").asc_nulls_last(), F.col("k").asc()]
+    chunked = number_within(
+        df, ["g"], order,
+        [Chunk("_day", F.coalesce(F.col("d"), F.lit("9999-12-31").cast("date"))), Chunk("_p", F.substring("k", 1, 2))],
+        name="pos",
+    )
+    plain = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(chunked.collect(), key=repr) == sorted(plain.collect(), key=repr)
