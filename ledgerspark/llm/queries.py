@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.exact_dedup import find_exact_copies
 from ledgerspark.llm.language_id import identify_languages
 from ledgerspark.llm.packing import pack_documents
+from ledgerspark.llm.personal_data import KINDS, find_personal_data
 from ledgerspark.llm.quality import score_quality
+from ledgerspark.llm.repeated_passages import remove_repeated_passages
 from ledgerspark.llm.simhash import find_near_duplicates
 from ledgerspark.llm.source_mixing import mix_sources
 from ledgerspark.llm.staging import id_checksum, new_folder, stored
@@ -61,6 +63,20 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, radius=3)
 
 
+def locate_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of personal data in every document; counts and checksum are of the spans found by rules."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("certain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("certain"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that also start elsewhere in the corpus."""
+    left = remove_repeated_passages(read_table(spark, tables_dir, "documents"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document; a fifth of the ids is held out from learning."""
     held_out = F.coalesce(id_checksum(F.col("doc_id")) % 5 == 0, F.lit(False))
