@@ -67,7 +67,7 @@ def locate_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of personal data in every document; counts and checksum are of the spans found by rules."""
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("certain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.expr(f"cast(size(filter(certain, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("certain"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
