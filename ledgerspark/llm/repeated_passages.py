@@ -204,7 +204,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400, most_alike
     found = stored(texts.select("row", "text").mapInArrow(_find_stretches(length), "row long, first long, count long, anchor long, content long"), "stretches")
 
     anchors = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed")).where("n > 1")
-    shared = stored(found.join(anchors.select("anchor", "mixed"), "anchor"), "shared-anchors")
+    # Reading the anchors back lets Spark split a frequent one's rows in the join.
+    shared = stored(found.join(stored(anchors.select("anchor", "mixed"), "anchors"), "anchor"), "shared-anchors")
     mixed = shared.where("mixed").groupBy("anchor", "content").agg(F.min(F.struct("row", "first", "count")).alias("example"), F.count(F.lit(1)).alias("n"))
     mixed = stored(mixed, "unlike-stretches")
 
