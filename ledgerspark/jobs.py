@@ -2,13 +2,12 @@
 
 A tables folder holds `landed_pages`, `category_groups`, `pay_months`, `ledger_settings`,
 `spending_caps` and `debts` as Parquet. Every job takes `(spark, tables_dir)` plus optional
-parameters and never collects rows to the driver; the only values that reach it are the
-bucket numbers a store merge rewrites (at most the bucket count). Jobs that write tables
+parameters and never collects rows to the driver. Jobs that write tables
 (views, refresh, merge, streams, the typed ledger, the quarantine report) run those writes
 when called and return the stored result.
 
 The reporting date ("today") is a parameter. When it is not passed, the session setting
-`ledgerspark.as_of` (an ISO date) is used, and otherwise DEFAULT_AS_OF.
+`ledgerspark.as_of` (an ISO date) is used; jobs that need a date fail when neither is given.
 """
 
 from __future__ import annotations
@@ -41,13 +40,14 @@ from ledgerspark.session import workspace_dir
 from ledgerspark.streaming import ledger_stream
 from ledgerspark.vocabulary import ESSENTIALS_GROUP, MAX_REMAINING_INSTALLMENTS, MONTH_NAMES
 
-DEFAULT_AS_OF = dt.date(2026, 11, 15)
 AS_OF_SETTING = "ledgerspark.as_of"
 
 
 def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.date:
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_SETTING, None) or DEFAULT_AS_OF
+        as_of = spark.conf.get(AS_OF_SETTING, None)
+    if not as_of:
+        raise ValueError(f"pass a reporting date or set {AS_OF_SETTING}")
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     return as_of
@@ -538,7 +538,7 @@ def refresh_dashboard(
 
 # Layout version of the folders jobs keep in the workspace; a change of stored columns bumps
 # it, so a rerun never resumes from state written in an older layout.
-STATE_LAYOUT = 1
+STATE_LAYOUT = 2
 
 
 def _state_dir(spark: SparkSession, kind: str, tables_dir: str) -> str:
@@ -568,10 +568,11 @@ def stream_ledger_updates(
     spark: SparkSession, tables_dir: str, state_root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the stored ledger current from the landed pages read as a stream."""
-    root = state_root or _state_dir(spark, "ledger_stream", tables_dir)
+    source = tables.table_path(tables_dir, "landed_pages") + "*"
+    root = ledger_stream.current_generation(spark, source, state_root or _state_dir(spark, "ledger_stream", tables_dir))
     taxonomy, calendar = lookups(spark, tables_dir)
     return ledger_stream.stream_ledger_updates(
-        spark, tables.table_path(tables_dir, "landed_pages") + "*", taxonomy, calendar,
+        spark, source, taxonomy, calendar,
         os.path.join(root, "store"), os.path.join(root, "checkpoint"),
         max_files_per_trigger=max_files_per_trigger,
     )
@@ -581,10 +582,11 @@ def stream_cash_flow(
     spark: SparkSession, tables_dir: str, state_root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep every ledger-month's cash flow current from the landed pages read as a stream."""
-    root = state_root or _state_dir(spark, "cash_flow_stream", tables_dir)
+    source = tables.table_path(tables_dir, "landed_pages") + "*"
+    root = ledger_stream.current_generation(spark, source, state_root or _state_dir(spark, "cash_flow_stream", tables_dir))
     taxonomy, calendar = lookups(spark, tables_dir)
     return ledger_stream.stream_cash_flow(
-        spark, tables.table_path(tables_dir, "landed_pages") + "*", taxonomy, calendar,
+        spark, source, taxonomy, calendar,
         os.path.join(root, "store"), os.path.join(root, "cash_flow"), os.path.join(root, "checkpoint"),
         max_files_per_trigger=max_files_per_trigger,
     )

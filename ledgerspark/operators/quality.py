@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.rules import day_first_date, installment_part, is_bad_installment
+from ledgerspark.functions.rules import INSTALLMENT_LABEL, day_first_date, is_bad_installment
 from ledgerspark.functions.properties import prop
 from ledgerspark.operators.pages import attach_months
-from ledgerspark.vocabulary import MAX_REMAINING_INSTALLMENTS
+from ledgerspark.vocabulary import MAX_REMAINING_INSTALLMENTS, MISSING_TEXT
 
 ISSUE_KEY = ["ledger_id", "page_id", "snapshot_at", "response_no", "last_edited_time"]
 
@@ -27,8 +27,9 @@ def validate_landed_pages(
     """
     mapped = taxonomy.select(F.col("category").alias("_c"), F.lit(True).alias("_mapped"))
     rows = attach_months(flat.join(mapped, flat["category"] == mapped["_c"], "left").drop("_c"), calendar)
-    k = installment_part(F.col("installment"), 1).cast("long")
-    n = installment_part(F.col("installment"), 2).cast("long")
+    # Any two integers make a valid label here, however large.
+    k, n = [F.regexp_extract("installment", INSTALLMENT_LABEL, i).try_cast("decimal(38,0)") for i in (1, 2)]
+    is_label = F.rlike(F.col("installment"), F.lit(INSTALLMENT_LABEL)) | (F.col("installment") == MISSING_TEXT)
 
     def issue(name: str, cond, raw):
         return F.when(cond, F.struct(F.lit(name).alias("issue"), raw.cast("string").alias("raw_value")))
@@ -38,7 +39,7 @@ def validate_landed_pages(
         issue("bad_date", day_first_date(F.col("date_text")).isNull(), F.col("date_text")),
         issue("unknown_month", F.col("month_no").isNull(), F.col("pay_month")),
         issue("unknown_category", F.col("_mapped").isNull(), F.col("category")),
-        issue("bad_installment", is_bad_installment(F.col("installment")), F.col("installment")),
+        issue("bad_installment", ~is_label, F.col("installment")),
         issue("long_installment", F.coalesce(n - k + 1 > max_remaining, F.lit(False)), F.col("installment")),
     )
     found = rows.select(*ISSUE_KEY, F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("_i"))

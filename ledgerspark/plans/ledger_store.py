@@ -1,59 +1,54 @@
-"""A stored ledger that absorbs newly landed fetches in place.
-
-The store is a Parquet table of page states: the current version of every page seen so far,
-deleted pages included as tombstones (`archived` true with their version). The ledger is the
-live part of it. It is partitioned by a hash bucket of `ledger_id`, so a merge rewrites only
-the buckets its batch touches (dynamic partition overwrite) and leaves the rest untouched.
-
-Merging keeps, per page, the greatest version in the order (last_edited_time, snapshot_at,
-response_no); on equal versions the stored row stays. Taking a maximum is idempotent,
-commutative and associative, so merging a batch twice, merging it in pieces in any order, or
-rerunning after a stop part way through all leave the table equal to a full rebuild.
+"""A stored ledger that absorbs newly landed fetches.
+
+The store is a Parquet table of page states: typed rows with their version, deleted pages included
+(`archived` true). A merge appends the current version of every page in its batch and touches nothing
+that is already there, so its cost is the batch's and a stop part way through loses nothing. Readers
+take the greatest version of each page in the order (last_edited_time, snapshot_at, response_no), so
+batches may come in any order, in pieces or twice. `compact_store` writes one row per page to a new
+folder when old versions have piled up.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerspark.operators.pages import VERSION_ORDER, build_page_state
-from ledgerspark.schemas import LEDGER_COLUMNS
-
-DEFAULT_BUCKETS = 64
-STATE_COLUMNS = [*LEDGER_COLUMNS, *VERSION_ORDER, "archived"]
+from ledgerspark.schemas import LANDED_PAGES, LEDGER, LEDGER_COLUMNS
 
-
-def bucket_of(ledger_id: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(ledger_id), F.lit(buckets)).cast("int")
+STATE = T.StructType([
+    *LEDGER.fields,
+    *[T.StructField(name, LANDED_PAGES[name].dataType) for name in VERSION_ORDER],
+    T.StructField("archived", T.BooleanType()),
+])
 
 
 def _pages_path(root: str) -> str:
     return os.path.join(root, "pages")
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _hadoop_path(spark, path)
-    return fs.exists(jpath)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created earlier in the same call."""
-    jpath, fs = _hadoop_path(spark, path)
-    fs.delete(jpath, True)
+def _write(state: DataFrame, root: str, mode: str) -> None:
+    """Rows lie in order of ledger and page, so readers of some ledgers skip most row groups."""
+    keys = ["ledger_id", "txn_id"]
+    state.select(*STATE.names).repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).parquet(_pages_path(root))
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
-    """All page states (live and deleted) with their bucket."""
-    return spark.read.parquet(_pages_path(root))
+    """Greatest version of every page, live or deleted; no rows when nothing was stored yet."""
+    if not exists(spark, _pages_path(root)):
+        return spark.createDataFrame([], STATE)
+    stored = spark.read.schema(STATE).parquet(_pages_path(root))
+    page = ["ledger_id", "txn_id"]
+    rest = F.struct(*[c for c in STATE.names if c not in page])
+    return stored.groupBy(*page).agg(F.max_by(rest, F.struct(*VERSION_ORDER)).alias("_page")).select(*page, "_page.*").select(*STATE.names)
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -66,80 +61,16 @@ def read_tombstones(spark: SparkSession, root: str) -> DataFrame:
     return read_state(spark, root).filter(F.col("archived")).select("ledger_id", "txn_id", *VERSION_ORDER)
 
 
-def create_store(
-    landed: DataFrame, taxonomy: DataFrame, calendar: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def create_store(landed: DataFrame, taxonomy: DataFrame, calendar: DataFrame, root: str) -> None:
     """(Re)build the store from landed rows, replacing any previous content."""
-    state = build_page_state(landed, taxonomy, calendar).withColumn("bucket", bucket_of(F.col("ledger_id"), buckets))
-    (
-        _bucket_order(state)
-        .write.mode("overwrite").option("partitionOverwriteMode", "static")
-        .partitionBy("bucket").parquet(_pages_path(root))
-    )
-
-
-def _bucket_order(df: DataFrame) -> DataFrame:
-    """Range-partition rows by (bucket, ledger, row key) so each task writes a few buckets.
-
-    Tasks cover contiguous key ranges: a task writes one file per bucket it spans, and a
-    very large ledger is cut by page id across several tasks instead of landing in one.
-    """
-    keys = ["bucket", "ledger_id"] + [c for c in ("txn_id", "month_no", "pay_month") if c in df.columns]
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-
-
-def merge_into_store(
-    batch: DataFrame, taxonomy: DataFrame, calendar: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS
-) -> list[int]:
-    """Upsert landed rows `batch` into the store; returns the buckets rewritten.
-
-    Only the batch's buckets are read and rewritten. The merged buckets are staged first and
-    then swapped in with a dynamic partition overwrite, so readers never see a half-merged
-    bucket written by this job.
-    """
-    spark = batch.sparkSession
-    incoming = (
-        build_page_state(batch, taxonomy, calendar)
-        .withColumn("bucket", bucket_of(F.col("ledger_id"), buckets))
-        .withColumn("_stored", F.lit(0))
-    )
-    # At most `buckets` small integers reach the driver.
-    touched = [row[0] for row in batch.select(bucket_of(F.col("ledger_id"), buckets)).distinct().collect()]
-    if not touched:
-        return []
-    pages_path = _pages_path(root)
-    if exists(spark, pages_path):
-        stored = (
-            read_state(spark, root).filter(F.col("bucket").isin(touched))
-            .select(*STATE_COLUMNS, "bucket").withColumn("_stored", F.lit(1))
-        )
-        candidates = stored.unionByName(incoming.select(*STATE_COLUMNS, "bucket", "_stored"))
-    else:
-        candidates = incoming.select(*STATE_COLUMNS, "bucket", "_stored")
-    order = [F.col(c).desc() for c in VERSION_ORDER] + [F.col("_stored").desc()]
-    w = Window.partitionBy("ledger_id", "txn_id").orderBy(*order)
-    merged = (
-        candidates.withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .select(*STATE_COLUMNS, "bucket")
-    )
-    staging = os.path.join(root, "_staging", uuid.uuid4().hex)
-    replace_buckets(merged, pages_path, staging)
-    return sorted(touched)
-
-
-def replace_buckets(df: DataFrame, path: str, staging: str) -> None:
-    """Replace the bucket partitions present in `df` at `path`, keeping all other buckets.
-
-    `df` may read from `path` itself, so it is written to `staging` first (cutting its
-    lineage), then swapped in with a dynamic partition overwrite; `staging` is removed after.
-    """
-    spark = df.sparkSession
-    columns = df.columns
-    _bucket_order(df).write.partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging).select(*columns)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(path)
-    )
-    _remove_own(spark, staging)
+    _write(build_page_state(landed, taxonomy, calendar), root, "overwrite")
+
+
+def merge_into_store(batch: DataFrame, taxonomy: DataFrame, calendar: DataFrame, root: str) -> None:
+    """Add the landed rows `batch` to the store."""
+    _write(build_page_state(batch, taxonomy, calendar), root, "append")
+
+
+def compact_store(spark: SparkSession, root: str, new_root: str) -> None:
+    """Write the store's current rows to `new_root`, from where readers and merges can go on."""
+    _write(read_state(spark, root), new_root, "errorifexists")

@@ -13,8 +13,15 @@ from pyspark.sql import types as T
 
 SELF_DESCRIBING = {"parquet", "orc"}
 SCHEMA_SUFFIX = "_schema"
-# Texts are kept exactly: no trimming on either side, quoted when they hold separators.
-CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Times are kept to the microsecond.
+TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Texts are kept exactly: no trimming on either side, quoted when they hold separators. A backslash is
+# an ordinary character, and an unquoted \\N stands for null, so an empty text stays one.
+CSV_OPTIONS = {
+    "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "escape": '"', "nullValue": "\\N",
+}
+TEXT_OPTIONS = {"json": TIMES, "csv": TIMES | CSV_OPTIONS}
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list[str] | None = None) -> None:
@@ -24,10 +31,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list[s
     filter on it skip row groups, without making one small file per key.
     """
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    writer = out.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
-    writer.save(path)
+    out.write.mode("overwrite").format(fmt).options(**TEXT_OPTIONS.get(fmt, {})).save(path)
     if fmt not in SELF_DESCRIBING:
         spark = df.sparkSession
         spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(
@@ -41,7 +45,7 @@ def read_report(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
         return spark.read.format(fmt).load(path)
     schema_line = spark.read.text(path.rstrip("/") + SCHEMA_SUFFIX).first()[0]
     schema = T.StructType.fromJson(json.loads(schema_line))
-    reader = spark.read.schema(schema).format(fmt)
+    reader = spark.read.schema(schema).format(fmt).options(**TEXT_OPTIONS[fmt])
     if fmt == "csv":
-        reader = reader.options(multiLine=True, **CSV_OPTIONS)
+        reader = reader.option("multiLine", True)
     return reader.load(path)

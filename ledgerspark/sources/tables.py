@@ -73,8 +73,8 @@ def read_api_responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_api_responses(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same rows as `read_api_responses`, read as a stream of newly landed files."""
-    reader = spark.readStream.schema(API_RESPONSE_FILES).option("multiLine", True)
+    """The same rows as `read_api_responses`, read as a stream of newly landed files of any age."""
+    reader = spark.readStream.schema(API_RESPONSE_FILES).option("multiLine", True).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return pages_from_responses(reader.json(path))

@@ -1,18 +1,16 @@
 """Keep the stored ledger, and the cash flow derived from it, current from a stream of
 landed pages.
 
-Landed files are read with Structured Streaming. Each micro-batch is merged into the page
-store (see `ledgerspark.plans.ledger_store`) by `foreachBatch`. The merge is idempotent, so
-replaying a micro-batch after a failure changes nothing, and the checkpoint records which
-files were consumed, so a restart resumes where it stopped with no row lost or applied twice.
-Rows may arrive in any order and any split into batches: the store keeps, per page, the
-greatest version seen.
+Landed files are read with Structured Streaming. Each micro-batch is added to the page store
+(see `ledgerspark.plans.ledger_store`) by `foreachBatch`. Replaying a micro-batch after a failure
+changes no result, and the checkpoint records which files were consumed, so a restart resumes where
+it stopped with no row lost or applied twice. Files and rows may arrive in any order, however old.
+The cash flow keeps, for every ledger, the totals that the last batch with its rows led to.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +19,14 @@ from ledgerspark.operators import cashflow
 from ledgerspark.plans import ledger_store
 from ledgerspark.schemas import LANDED_PAGES
 
-FLOW_KEY = ["ledger_id", "pay_month", "month_no"]
+FLOW = "ledger_id long, pay_month string, month_no int, income decimal(18,2), spend decimal(18,2), net_inv decimal(18,2), batch long"
+#: Spark skips files a week older than the newest one unless told otherwise; late files count here.
+ANY_AGE = "36500d"
 
 
 def landed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed page files under `source` (a folder or glob) as a stream, schema declared."""
-    reader = spark.readStream.schema(LANDED_PAGES)
+    reader = spark.readStream.schema(LANDED_PAGES).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -50,7 +50,6 @@ def stream_ledger_updates(
     calendar: DataFrame,
     store_root: str,
     checkpoint: str,
-    buckets: int = ledger_store.DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Merge newly landed files into the store, then return the stored ledger.
@@ -60,43 +59,51 @@ def stream_ledger_updates(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger_store.merge_into_store(batch, taxonomy, calendar, store_root, buckets)
+        ledger_store.merge_into_store(batch, taxonomy, calendar, store_root)
 
     stream = source if isinstance(source, DataFrame) else landed_stream(spark, source, max_files_per_trigger)
     run_until_caught_up(stream, apply_batch, checkpoint)
     return ledger_store.read_ledger(spark, store_root)
 
 
-def refresh_cash_flow(
-    spark: SparkSession, store_root: str, flow_root: str, touched: list[int], buckets: int = ledger_store.DEFAULT_BUCKETS
-) -> None:
-    """Recompute monthly totals of the touched buckets from the store and swap them in.
+def current_generation(spark: SparkSession, source: str, root: str) -> str:
+    """The folder under `root` for state built from `source`, a new one once known files have changed.
 
-    A month that lost all its rows is kept with `rows` = 0, so its bucket is always
-    rewritten and the month disappears from the cash flow instead of lingering.
+    The path, size and time of every file seen are kept. New files are merged into the state there is;
+    a file that was replaced or removed makes it stale, so everything is read again into a new folder.
     """
-    if not touched:
-        return
-    live = ledger_store.read_state(spark, store_root).filter(F.col("bucket").isin(touched) & ~F.col("archived"))
-    fresh = cashflow.monthly_totals(live, with_rows=True)
-    if ledger_store.exists(spark, flow_root):
-        previous = (
-            spark.read.parquet(flow_root).filter(F.col("bucket").isin(touched))
-            .select(*FLOW_KEY).join(fresh.select(*FLOW_KEY), FLOW_KEY, "left_anti")
-        )
-        zero = F.lit(0).cast("decimal(18,2)")
-        emptied = previous.select(
-            *FLOW_KEY, zero.alias("income"), zero.alias("spend"), zero.alias("net_inv"), F.lit(0).cast("long").alias("rows")
-        )
-        fresh = fresh.unionByName(emptied)
-    fresh = fresh.withColumn("bucket", ledger_store.bucket_of(F.col("ledger_id"), buckets))
-    ledger_store.replace_buckets(fresh, flow_root, os.path.join(flow_root + "_staging", uuid.uuid4().hex))
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
+    number = 0
+    while ledger_store.exists(spark, os.path.join(root, str(number + 1))):
+        number += 1
+    known = os.path.join(root, str(number), "sources")
+    if ledger_store.exists(spark, known):
+        before = spark.read.schema(files.schema).parquet(known)
+        if before.join(files, files.columns, "left_anti").head(1):
+            known = os.path.join(root, str(number + 1), "sources")
+        else:
+            files = files.join(before, files.columns, "left_anti")
+    files.write.mode("append").parquet(known)
+    return os.path.dirname(known)
+
+
+def refresh_cash_flow(spark: SparkSession, store_root: str, flow_root: str, batch: DataFrame, batch_id: int) -> None:
+    """Add the monthly totals of every ledger in `batch`, computed from the store.
+
+    A ledger without any month left gets one row with a null month, which hides its earlier totals.
+    """
+    touched = batch.select("ledger_id").distinct()
+    live = ledger_store.read_ledger(spark, store_root).join(touched, "ledger_id", "left_semi")
+    totals = touched.join(cashflow.monthly_totals(live), "ledger_id", "left")
+    totals.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(flow_root)
 
 
 def read_cash_flow(spark: SparkSession, flow_root: str) -> DataFrame:
-    """The maintained cash flow: months that still have rows, with derived measures."""
-    totals = spark.read.parquet(flow_root).filter(F.col("rows") > 0).select(*FLOW_KEY, "income", "spend", "net_inv")
-    return cashflow.cash_flow(totals)
+    """The maintained cash flow: every ledger's latest totals, with derived measures."""
+    stored = spark.read.schema(FLOW).parquet(flow_root) if ledger_store.exists(spark, flow_root) else spark.createDataFrame([], FLOW)
+    latest = stored.groupBy("ledger_id").agg(F.max("batch").alias("batch"))
+    totals = stored.join(latest, ["ledger_id", "batch"]).filter("month_no is not null").dropDuplicates(["ledger_id", "month_no"])
+    return cashflow.cash_flow(totals.select("ledger_id", "pay_month", "month_no", "income", "spend", "net_inv"))
 
 
 def stream_cash_flow(
@@ -107,15 +114,14 @@ def stream_cash_flow(
     store_root: str,
     flow_root: str,
     checkpoint: str,
-    buckets: int = ledger_store.DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Merge newly landed files into the store and refresh the cash flow of the ledgers they
     touch; return the maintained cash flow."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = ledger_store.merge_into_store(batch, taxonomy, calendar, store_root, buckets)
-        refresh_cash_flow(spark, store_root, flow_root, touched, buckets)
+        ledger_store.merge_into_store(batch, taxonomy, calendar, store_root)
+        refresh_cash_flow(spark, store_root, flow_root, batch, batch_id)
 
     run_until_caught_up(landed_stream(spark, source, max_files_per_trigger), apply_batch, checkpoint)
     return read_cash_flow(spark, flow_root)

@@ -10,7 +10,7 @@ def spark(tmp_path_factory):
     session = get_session(
         "ledgerspark-tests",
         master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "ledgerspark.as_of": "2026-11-15"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):

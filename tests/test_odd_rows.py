@@ -39,7 +39,7 @@ ROWS = [
     # installments
     page("i1", installment="2/5"), page("i2", installment=" 1 / 3 "), page("i3", installment="+1/03"),
     page("i4", installment="1/2/3"), page("i5", installment="3/"), page("i6", installment="x/y"),
-    page("i7", installment="99999999999/2"), page("i8", installment="03/2026"), page("i9", installment="5/3"),
+    page("i7", installment="99999999999/2"), page("i10", installment="1/99999999999"), page("i8", installment="03/2026"), page("i9", installment="5/3"),
     page("i10", installment="à vista"), page("i11", installment="-1/1"),
     # labels
     page("c1", category="PAGAMENTO DE CARTÃO"), page("c2", category="Pagamento de cartão - Nubank"),
@@ -140,7 +140,8 @@ def test_quarantine_report(spark, odd):
     assert ("unknown_month", DECOMPOSED_MARCO) in issues["m1"]
     assert ("unknown_category", "Supermercado ") in issues["c3"]
     assert ("bad_installment", "1/2/3") in issues["i4"]
-    assert ("bad_installment", "99999999999/2") in issues["i7"]
+    assert not [i for i in issues.get("i7", []) if "installment" in i[0]]
+    assert ("long_installment", "1/99999999999") in issues["i10"]
     assert ("long_installment", "03/2026") in issues["i8"]
     assert "i1" not in issues and "i9" not in issues
     quality = jobs.ledger_quality_summary(spark, odd).collect()[0]

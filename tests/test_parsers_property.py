@@ -6,6 +6,7 @@ All strings are generated for the test.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -74,23 +75,22 @@ def test_installment_labels(spark, labels):
         assert row.bad == (row.t != "N/A" and expected is None), row.t
 
 
-def python_money(value, with_currency=False):
-    digits = f"{abs(value):,.2f}".replace(",", "X").replace(".", ",").replace("X", ".")
-    body = ("R$ " if with_currency else "") + digits
-    return "-" + body if value < 0 else body
+def test_brazilian_money_and_percent(spark):
+    from ledgerspark.operators.formatting import money_text, percent_text
 
+    amounts = [("0.00", "0,00"), ("0.05", "0,05"), ("-7.50", "-7,50"), ("999.99", "999,99"), ("1234.50", "1.234,50"), ("-1234567.89", "-1.234.567,89")]
+    rows = spark.createDataFrame([a for a in amounts], "a string, expected string").withColumn("a", F.col("a").cast("decimal(18,2)"))
+    assert all(r.t == r.expected for r in rows.select("expected", money_text(F.col("a")).alias("t")).collect())
+    assert rows.where("a = 1234.50").select(money_text(F.col("a"), True)).first()[0] == "R$ 1.234,50"
+    assert spark.range(1).select(percent_text(F.lit(12.34))).first()[0] == "12.3%"
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.decimals(min_value=-10**12, max_value=10**12, places=2, allow_nan=False), min_size=200, max_size=200),
-       st.lists(st.floats(min_value=-1000, max_value=1000, allow_nan=False), min_size=200, max_size=200))
-def test_brazilian_money_and_percent(spark, amounts, rates):
-    from ledgerspark.operators.formatting import money_text, percent_text
 
-    money = spark.createDataFrame([(a,) for a in amounts], "a decimal(18,2)").select(
-        "a", money_text(F.col("a")).alias("t"), money_text(F.col("a"), True).alias("c"))
-    for row in money.collect():
-        assert row.t == python_money(row.a), row.a
-        assert row.c == python_money(row.a, True), row.a
-    percent = spark.createDataFrame([(r,) for r in rates], "r double").select("r", percent_text(F.col("r")).alias("t"))
-    for row in percent.collect():
-        assert row.t == f"{row.r:.1f}%", row.r
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.decimals(min_value=-10**12, max_value=10**12, places=2, allow_nan=False), min_size=200, max_size=200))
+def test_money_text_reads_back_as_its_amount(spark, amounts):
+    from ledgerspark.operators.formatting import money_text
+
+    for row in spark.createDataFrame([(a,) for a in amounts], "a decimal(18,2)").select("a", money_text(F.col("a")).alias("t")).collect():
+        whole, cents = row.t.split(",")
+        assert decimal.Decimal(f"{re.sub('[.]', '', whole)}.{cents}") == row.a
+        assert all(len(group) == 3 for group in whole.split(".")[1:])

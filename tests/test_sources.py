@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark import jobs
 from ledgerspark.operators.pages import flatten_pages
@@ -51,6 +52,14 @@ def test_report_round_trip(spark, sample_dir, tmp_path, fmt):
     assert reports.read_report(spark, path, fmt).count() == df.count()
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv"])
+def test_report_keeps_exact_values(spark, tmp_path, fmt):
+    rows = [(1, "", "2026-01-02 03:04:05.678901"), (2, None, None), (3, 'a "b"\\, c\n d\\', "1999-12-31 23:59:59.000001"), (4, " x ", None)]
+    df = spark.createDataFrame(rows, "id long, text string, at string").withColumn("at", F.col("at").cast("timestamp"))
+    reports.write_report(df, str(tmp_path / "report"), fmt)
+    assert sorted(reports.read_report(spark, str(tmp_path / "report"), fmt).collect()) == sorted(df.collect())
+
+
 def test_absent_property_marker_is_not_data():
     assert properties(bank=ABSENT)["Banco"] is None
 
@@ -102,7 +111,7 @@ def test_api_responses_as_a_stream(spark, tmp_path):
     calendar = bounded_broadcast(tables.read_calendar(spark))
     stream = tables.stream_api_responses(spark, str(tmp_path / "landing"), max_files_per_trigger=1)
     streamed = ledger_stream.stream_ledger_updates(
-        spark, stream, taxonomy, calendar, str(tmp_path / "store"), str(tmp_path / "checkpoint"), buckets=2
+        spark, stream, taxonomy, calendar, str(tmp_path / "store"), str(tmp_path / "checkpoint")
     ).collect()
     batch = build_ledger(tables.read_api_responses(spark, str(tmp_path / "landing")), taxonomy, calendar).collect()
     assert streamed == batch
