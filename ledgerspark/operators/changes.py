@@ -14,8 +14,8 @@ def check_snapshot_completeness(landed: DataFrame) -> DataFrame:
     A fetch is complete when its response numbers are exactly 0..last, every response but the
     last said more follow, and the last did not. Exact copies of rows change nothing.
     """
-    # One shuffle by fetch: every later aggregation and the join reuse this partitioning.
-    rows = landed.select(*FETCH_KEY, "response_no", "page_id", "has_more").repartition(*FETCH_KEY)
+    # Each aggregation combines rows before its shuffle, so a large fetch is never in one task.
+    rows = landed.select(*FETCH_KEY, "response_no", "page_id", "has_more")
     responses = rows.groupBy(*FETCH_KEY, "response_no").agg(F.bool_or("has_more").alias("more"))
     per_fetch = responses.groupBy(*FETCH_KEY).agg(
         F.count(F.lit(1)).alias("responses"),
