@@ -24,6 +24,7 @@ from ledgerspark.operators import (
     breakdowns,
     cashflow,
     changes,
+    comparisons,
     dimensions,
     formatting,
     goals,
@@ -31,7 +32,9 @@ from ledgerspark.operators import (
     pages,
     periods,
     quality,
+    restatements,
     selections,
+    suggestions,
     wealth,
 )
 from ledgerspark.plans import ledger_store, views
@@ -93,6 +96,14 @@ def params_of(spark: SparkSession, tables_dir: str, every_ledger: bool = True) -
     )
 
 
+def stored_rows(spark: SparkSession, tables_dir: str, job: str, rows: DataFrame) -> DataFrame:
+    """`rows` written to the workspace and read back, for jobs that go over them more than once:
+    the landed pages are then read and collapsed once."""
+    path = os.path.join(_state_dir(spark, "tables", tables_dir), "steps", job)
+    reports.write_report(rows, path)
+    return reports.read_report(spark, path)
+
+
 # ---- ingest --------------------------------------------------------------------------------
 
 def ingest_ledger(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -234,12 +245,14 @@ def spend_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expense_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spending rows per ledger-month, numbered chronologically."""
-    return cashflow.statement(real_expenses(spark, tables_dir))
+    rows = real_expenses(spark, tables_dir).select(*cashflow.STATEMENT_ROWS)
+    return cashflow.statement(stored_rows(spark, tables_dir, "expense_statement", rows))
 
 
 def investment_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Investment rows per ledger-month, numbered chronologically."""
-    return cashflow.statement(investment_flows(spark, tables_dir))
+    rows = investment_flows(spark, tables_dir).select(*cashflow.STATEMENT_ROWS)
+    return cashflow.statement(stored_rows(spark, tables_dir, "investment_statement", rows))
 
 
 # ---- periods -------------------------------------------------------------------------------
@@ -295,12 +308,24 @@ def expense_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_payees(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k payees with the most third-party spending per ledger."""
-    return breakdowns.top_payees(third_party_expenses(spark, tables_dir), k)
+    params = params_of(spark, tables_dir, every_ledger=False)
+    return breakdowns.top_payees(analysis_expenses(spark, tables_dir), params, k)
 
 
 def payee_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Third-party spending per payee and month with the payee's running total."""
-    return breakdowns.payee_trend(third_party_expenses(spark, tables_dir))
+    params = params_of(spark, tables_dir, every_ledger=False)
+    return breakdowns.payee_trend(analysis_expenses(spark, tables_dir), params)
+
+
+def recurring_payees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Third-party payees charged in most of a ledger's months, with their typical monthly amount."""
+    columns = ["ledger_id", "payee", "category", "amount", "pay_month", "month_no"]
+    ledger = stored_rows(spark, tables_dir, "recurring_payees", ledger_of(spark, tables_dir).select(*columns))
+    return breakdowns.recurring_payees(
+        selections.analysis_expenses(ledger), periods.available_months(ledger),
+        params_of(spark, tables_dir, every_ledger=False),
+    )
 
 
 # ---- installments --------------------------------------------------------------------------
@@ -312,7 +337,7 @@ def parse_installments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expand_installments(
     spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
-    max_remaining: int = MAX_REMAINING_INSTALLMENTS,
+    max_remaining: int | None = MAX_REMAINING_INSTALLMENTS,
 ) -> DataFrame:
     """One row per remaining installment, projected from `as_of`'s month."""
     return installments.expand_installments(
@@ -320,33 +345,58 @@ def expand_installments(
     )
 
 
-def projected_cost(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def monthly_installments(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+    max_remaining: int | None = MAX_REMAINING_INSTALLMENTS,
+) -> DataFrame:
+    """Each open purchase's projected cost per calendar month."""
+    return installments.monthly_installments(
+        parse_installments(spark, tables_dir), resolve_as_of(spark, as_of), max_remaining
+    )
+
+
+def projected_cost(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+    max_remaining: int | None = MAX_REMAINING_INSTALLMENTS,
+) -> DataFrame:
     """Projected installment cost per ledger and calendar month."""
-    return installments.projected_cost(expand_installments(spark, tables_dir, as_of))
+    return installments.projected_cost(monthly_installments(spark, tables_dir, as_of, max_remaining))
 
 
-def projected_months(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def projected_months(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+    max_remaining: int | None = MAX_REMAINING_INSTALLMENTS,
+) -> DataFrame:
     """Projected months per ledger in order of first occurrence."""
-    return installments.projected_months(expand_installments(spark, tables_dir, as_of))
+    return installments.projected_months(monthly_installments(spark, tables_dir, as_of, max_remaining))
+
+
+def open_installment_commitment(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """What each ledger still owes on open installment purchases and when the last one ends."""
+    return installments.open_installment_commitment(ledger_of(spark, tables_dir), resolve_as_of(spark, as_of))
 
 
 def installment_detail(
-    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, month: str | None = None
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, month: str | None = None,
+    max_remaining: int | None = MAX_REMAINING_INSTALLMENTS,
 ) -> DataFrame:
     """Installments due in `month` (default: the reporting date's month), largest first."""
     day = resolve_as_of(spark, as_of)
     month = month or MONTH_NAMES[day.month - 1]
-    return installments.installment_detail(expand_installments(spark, tables_dir, day), month)
+    due = installments.due_in(expand_installments(spark, tables_dir, day, max_remaining), month)
+    return installments.installment_detail(stored_rows(spark, tables_dir, "installment_detail", due))
 
 
 # ---- goals ---------------------------------------------------------------------------------
 
+def group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals with the spending of each capped group."""
+    return cashflow.monthly_totals(ledger_of(spark, tables_dir), with_groups=True)
+
+
 def budget_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cap and actual spending per ledger, available month and capped group."""
-    ledger = ledger_of(spark, tables_dir)
-    return goals.budget_actuals(
-        periods.available_months(ledger), selections.real_expenses(ledger), params_of(spark, tables_dir, every_ledger=False)
-    )
+    return goals.budget_actuals(group_totals(spark, tables_dir), params_of(spark, tables_dir, every_ledger=False))
 
 
 def investment_goal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,13 +416,7 @@ def budget_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cash flow, investment goal and cap overruns per ledger-month."""
-    ledger = ledger_of(spark, tables_dir)
-    params = params_of(spark, tables_dir, every_ledger=False)
-    totals = cashflow.monthly_totals(ledger)
-    variance = goals.budget_variance(
-        goals.budget_actuals(periods.available_months(ledger), selections.real_expenses(ledger), params)
-    )
-    return goals.monthly_scorecard(cashflow.cash_flow(totals), goals.investment_goal(totals, params), variance)
+    return goals.monthly_scorecard(group_totals(spark, tables_dir), params_of(spark, tables_dir, every_ledger=False))
 
 
 # ---- wealth --------------------------------------------------------------------------------
@@ -403,6 +447,43 @@ def asset_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wealth.asset_running_balance(asset_impact(spark, tables_dir), params_of(spark, tables_dir))
 
 
+# ---- comparisons and corrections -----------------------------------------------------------
+
+def owner_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net worth and savings rate of every household and ledger year."""
+    columns = ["ledger_id", "category", "amount", "pay_month", "month_no", "macro_group"]
+    ledger = stored_rows(spark, tables_dir, "owner_history", ledger_of(spark, tables_dir).select(*columns))
+    params = params_of(spark, tables_dir, every_ledger=False)
+    return comparisons.owner_history(
+        tables.read_ledger_households(spark, tables_dir), tables.read_ledger_settings(spark, tables_dir),
+        cashflow.monthly_totals(ledger),
+        wealth.net_worth(wealth.asset_balance(selections.asset_impact(ledger), params), params),
+    )
+
+
+def compare_with_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ledger's split of spending over the capped groups beside all ledgers of its year."""
+    columns = ["ledger_id", "macro_group", "amount"]
+    expenses = stored_rows(spark, tables_dir, "compare_with_peers", real_expenses(spark, tables_dir).select(*columns))
+    return comparisons.compare_with_peers(expenses, tables.read_ledger_settings(spark, tables_dir))
+
+
+def restated_months(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Months whose cash-flow figures changed since the fetches up to `cutoff` (default: end of the reporting day)."""
+    if cutoff is None:
+        cutoff = end_of_day(resolve_as_of(spark))
+    landed = tables.read_landed_pages(spark, tables_dir)
+    return restatements.restated_months(landed, *lookups(spark, tables_dir), cutoff)
+
+
+def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A taxonomy category for every transaction whose label is not in the taxonomy."""
+    taxonomy, _ = lookups(spark, tables_dir)
+    columns = ["ledger_id", "txn_id", "category", "payee"]
+    ledger = stored_rows(spark, tables_dir, "suggest_categories", ledger_of(spark, tables_dir).select(*columns))
+    return suggestions.suggest_categories(ledger, taxonomy)
+
+
 # ---- rendering -----------------------------------------------------------------------------
 
 def localize_report(spark: SparkSession, tables_dir: str, with_currency: bool = False) -> DataFrame:
@@ -412,7 +493,7 @@ def localize_report(spark: SparkSession, tables_dir: str, with_currency: bool =
 
 def variance_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Investment-goal and cap results worded as the dashboard states them."""
-    return formatting.variance_labels(investment_goal(spark, tables_dir), budget_variance(spark, tables_dir))
+    return formatting.variance_labels(group_totals(spark, tables_dir), params_of(spark, tables_dir, every_ledger=False))
 
 
 # ---- fetch bookkeeping and quality ---------------------------------------------------------

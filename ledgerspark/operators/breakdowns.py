@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.numbering import number_small_groups
-from ledgerspark.functions.rules import money_sum
+from ledgerspark.functions.rules import money, money_sum
+from ledgerspark.operators.selections import third_party_expenses
 
 def calendar_order() -> list:
     """Month number ascending with unknown labels last, then label text (code-point order)."""
@@ -85,13 +86,17 @@ def expense_groups(analysis: DataFrame) -> DataFrame:
     return number_small_groups(groups, ["ledger_id"], [F.col("macro_group").asc()])
 
 
-def top_payees(third_party: DataFrame, k: int = 10) -> DataFrame:
+def top_payees(analysis: DataFrame, params: DataFrame, k: int = 10) -> DataFrame:
     """The k payees with the largest third-party spending per ledger, all months.
 
+    Cost-analysis spending is summed per payee before the owner's name is looked up, so a very
+    large ledger meets the parameters as a few rows and each payee's name is tested once.
     Equal totals order by payee text; `rank` numbers the kept payees from 1. The filter on
     the row number lets Spark keep only k rows per ledger in each task before the shuffle.
     """
-    totals = third_party.groupBy("ledger_id", "payee").agg(money_sum(F.col("abs_amount")).alias("total"))
+    totals = third_party_expenses(
+        analysis.groupBy("ledger_id", "payee").agg(money_sum(F.col("abs_amount")).alias("total")), params
+    )
     w = Window.partitionBy("ledger_id").orderBy(F.col("total").desc(), F.col("payee").asc())
     return (
         totals.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -100,14 +105,44 @@ def top_payees(third_party: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def payee_trend(third_party: DataFrame) -> DataFrame:
-    """Third-party spending per ledger, payee and payment-month label, in calendar order,
-    with the payee's running total, to see which payees grow over the year."""
-    monthly = third_party.groupBy("ledger_id", "payee", "pay_month", "month_no").agg(
+def payee_months(analysis: DataFrame, params: DataFrame) -> DataFrame:
+    """Third-party spending per ledger, payee and payment-month label."""
+    monthly = analysis.groupBy("ledger_id", "payee", "pay_month", "month_no").agg(
         money_sum(F.col("abs_amount")).alias("total")
     )
+    return third_party_expenses(monthly, params)
+
+
+def payee_trend(analysis: DataFrame, params: DataFrame) -> DataFrame:
+    """Third-party spending per ledger, payee and payment-month label, in calendar order,
+    with the payee's running total, to see which payees grow over the year."""
+    monthly = payee_months(analysis, params)
     numbered = number_small_groups(monthly, ["ledger_id", "payee"], calendar_order())
     running = Window.partitionBy("ledger_id", "payee").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     return numbered.withColumn("cumulative", F.sum("total").over(running).cast("decimal(18,2)")).select(
         "ledger_id", "payee", "pay_month", "month_no", "total", "position", "cumulative"
     )
+
+
+def recurring_payees(analysis: DataFrame, available: DataFrame, params: DataFrame) -> DataFrame:
+    """Subscriptions and fixed costs: third-party payees charged in at least two of a ledger's
+    months and in more than half of them, with the median of their monthly charges.
+
+    Months without a charge do not enter the median; it is rounded half up to cents.
+    """
+    known = analysis.filter(F.col("month_no").isNotNull())
+    # A payee has at most twelve months, so the exact median holds a dozen values.
+    payees = payee_months(known, params).groupBy("ledger_id", "payee").agg(
+        F.count(F.lit(1)).cast("int").alias("charged_months"),
+        F.array_sort(F.collect_list("total")).alias("_totals"),
+    )
+    months = available.groupBy("ledger_id").agg(F.count(F.lit(1)).cast("int").alias("ledger_months"))
+    size = F.col("charged_months")
+    low = F.element_at("_totals", F.floor((size + 1) / 2).cast("int"))
+    high = F.element_at("_totals", F.floor(size / 2).cast("int") + 1)
+    return (
+        payees.filter(size >= 2)
+        .join(months, "ledger_id")
+        .filter(size * 2 > F.col("ledger_months"))
+        .select("ledger_id", "payee", "charged_months", "ledger_months", money((low + high) / 2).alias("typical_amount"))
+    )

@@ -13,17 +13,32 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.numbering import Chunk, number_within
 from ledgerspark.functions.rules import is_card_bill, money, money_sum
 from ledgerspark.schemas import MONEY
-from ledgerspark.vocabulary import COSTS_SEGMENT, INVESTED_SEGMENT, INVESTMENT_GROUP, LEFTOVER_SEGMENT
+from ledgerspark.vocabulary import (
+    COSTS_SEGMENT,
+    DISCRETIONARY_GROUP,
+    ESSENTIALS_GROUP,
+    INVESTED_SEGMENT,
+    INVESTMENT_GROUP,
+    LEFTOVER_SEGMENT,
+    TAXES_GROUP,
+)
 
 MONTH_KEY = ["ledger_id", "pay_month", "month_no"]
+# Spending column of each group that carries a cap.
+SPEND_COLUMNS = {
+    ESSENTIALS_GROUP: "spend_essentials", DISCRETIONARY_GROUP: "spend_discretionary", TAXES_GROUP: "spend_taxes",
+}
 STATEMENT_COLUMNS = ["ledger_id", "pay_month", "month_no", "position", "txn_id", "txn_date", "title", "amount", "category"]
+# What a statement needs of the ledger.
+STATEMENT_ROWS = [c for c in STATEMENT_COLUMNS if c != "position"]
 
 
-def monthly_totals(ledger: DataFrame, with_rows: bool = False) -> DataFrame:
+def monthly_totals(ledger: DataFrame, with_groups: bool = False, keys: list[str] = MONTH_KEY) -> DataFrame:
     """Per ledger and known month: spend (|real expenses|), income (real income), net_inv.
 
     The three cash-flow definitions are evaluated in one pass as conditional sums. With
-    `with_rows`, a `rows` column counts the month's ledger rows.
+    `with_groups`, the columns of SPEND_COLUMNS hold the part of `spend` in each capped group.
+    `keys` may split the months further.
     """
     amount = F.col("amount")
     not_inv = F.col("macro_group") != INVESTMENT_GROUP
@@ -33,26 +48,30 @@ def monthly_totals(ledger: DataFrame, with_rows: bool = False) -> DataFrame:
     net_inv = F.when(~not_inv, amount)
     return (
         ledger.filter(F.col("month_no").isNotNull())
-        .groupBy(*MONTH_KEY)
+        .groupBy(*keys)
         .agg(
             money_sum(income).alias("income"), money_sum(spend).alias("spend"), money_sum(net_inv).alias("net_inv"),
-            *([F.count(F.lit(1)).alias("rows")] if with_rows else []),
+            *([
+                money_sum(F.when(F.col("macro_group") == group, spend)).alias(name)
+                for group, name in SPEND_COLUMNS.items()
+            ] if with_groups else []),
         )
     )
 
 
-def cash_flow(totals: DataFrame) -> DataFrame:
+def cash_flow(totals: DataFrame, keys: list[str] = MONTH_KEY) -> DataFrame:
     """Invested amount, total income, free cash, savings and savings rate of each month.
 
     A net redemption counts as income; free cash may be negative; the savings rate is 0
-    when there is no income.
+    when there is no income. `keys` names the columns to carry along, for totals of other
+    periods than months.
     """
     net_inv = F.col("net_inv")
     zero = F.lit(0).cast(MONEY)
     invested = money(F.greatest(-net_inv, zero))
     total_income = money(F.col("income") + F.greatest(net_inv, zero))
     step = totals.select(
-        *MONTH_KEY, "income", "spend", "net_inv",
+        *keys, "income", "spend", "net_inv",
         invested.alias("invested"),
         total_income.alias("total_income"),
     )
@@ -79,13 +98,7 @@ def ledger_year_summary(flow: DataFrame) -> DataFrame:
         money_sum(F.col("spend")).alias("spend"),
         money_sum(F.col("net_inv")).alias("net_inv"),
     )
-    derived = cash_flow(year.select(
-        "ledger_id", F.lit(None).cast("string").alias("pay_month"), F.lit(None).cast("int").alias("month_no"),
-        "income", "spend", "net_inv",
-    ))
-    return year.select("ledger_id", "months", "deficit_months").join(
-        derived.drop("pay_month", "month_no"), "ledger_id"
-    )
+    return cash_flow(year, ["ledger_id", "months", "deficit_months"])
 
 
 def cash_allocation(flow: DataFrame) -> DataFrame:

@@ -8,9 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.cashflow import SPEND_COLUMNS
+from ledgerspark.operators.dimensions import CAP_COLUMNS
+from ledgerspark.schemas import MONEY
 from ledgerspark.vocabulary import (
     ABOVE_TARGET,
     BELOW_TARGET,
+    CAPPED_GROUPS,
     CURRENCY_PREFIX,
     INVESTMENT_GROUP,
     OVERRUN,
@@ -67,17 +71,27 @@ def localize_columns(df: DataFrame, money: list[str] = (), dates: list[str] = ()
     return out
 
 
-def variance_labels(goal: DataFrame, variance: DataFrame) -> DataFrame:
-    """The dashboard's wording of the investment result and of each capped group's result."""
-    diff = F.col("diff")
-    goal_label = F.when(
-        diff < 0,
-        F.concat(F.lit("-"), money_text(diff, True, signed=False), F.lit(f" ({BELOW_TARGET})")),
-    ).otherwise(F.concat(money_text(diff, True, signed=False), F.lit(f" ({ABOVE_TARGET})")))
-    budget_label = F.when(
-        F.col("within"),
-        F.concat(money_text(F.col("slack"), True, signed=False), F.lit(f" ({SURPLUS})")),
-    ).otherwise(F.concat(F.lit("-"), money_text(F.col("overrun"), True, signed=False), F.lit(f" ({OVERRUN})")))
-    goals = goal.select(*MONTH_KEY, F.lit(INVESTMENT_GROUP).alias("subject"), goal_label.alias("label"))
-    budgets = variance.select(*MONTH_KEY, F.col("macro_group").alias("subject"), budget_label.alias("label"))
-    return goals.unionByName(budgets)
+def variance_labels(totals: DataFrame, params: DataFrame) -> DataFrame:
+    """The dashboard's wording of the investment result and of each capped group's result.
+
+    `totals` are monthly totals with the spending of each capped group; a month's four labels
+    come from its one row.
+    """
+    zero = F.lit(0).cast(MONEY)
+
+    def amount(value: Column) -> Column:
+        return money_text(value, True, signed=False)
+
+    def label(subject: str, room: Column, above: str, below: str) -> Column:
+        text = F.when(room < 0, F.concat(F.lit("-"), amount(room), F.lit(f" ({below})"))).otherwise(
+            F.concat(amount(room), F.lit(f" ({above})"))
+        )
+        return F.struct(F.lit(subject).alias("subject"), text.alias("label"))
+
+    invested = F.greatest(-F.col("net_inv"), zero)
+    labels = [label(INVESTMENT_GROUP, invested - F.coalesce("investment_target", zero), ABOVE_TARGET, BELOW_TARGET)] + [
+        label(group, F.coalesce(CAP_COLUMNS[group], zero) - F.col(SPEND_COLUMNS[group]), SURPLUS, OVERRUN)
+        for group in CAPPED_GROUPS
+    ]
+    settings = params.select("ledger_id", "investment_target", *CAP_COLUMNS.values())
+    return totals.join(settings, "ledger_id", "left").select(*MONTH_KEY, F.inline(F.array(*labels)))

@@ -1,7 +1,7 @@
 """Investment target and spending caps: actuals, variance, segments and a monthly scorecard.
 
-Caps are widened per ledger once (load_dimensions), so each comparison is one equi-join on
-ledger_id; the three capped groups are generated with `explode`, never with a cross join.
+Everything derives from one row per ledger and month (monthly totals with the spending of each
+capped group) that meets the ledger's parameters in one equi-join, so the ledger is read once.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.rules import money, money_sum
+from ledgerspark.functions.rules import money
+from ledgerspark.operators.cashflow import SPEND_COLUMNS, cash_flow
 from ledgerspark.operators.dimensions import CAP_COLUMNS
 from ledgerspark.schemas import MONEY
 from ledgerspark.vocabulary import CAPPED_GROUPS, OVERRUN_SEGMENT, ROOM_SEGMENT, WITHIN_CAP_SEGMENT
@@ -17,28 +18,22 @@ from ledgerspark.vocabulary import CAPPED_GROUPS, OVERRUN_SEGMENT, ROOM_SEGMENT,
 MONTH_KEY = ["ledger_id", "pay_month", "month_no"]
 
 
-def budget_actuals(available: DataFrame, expenses: DataFrame, params: DataFrame) -> DataFrame:
-    """Cap and actual spending for every ledger, available month and capped group."""
-    slots = available.select(*MONTH_KEY, F.explode(F.array(*[F.lit(g) for g in CAPPED_GROUPS])).alias("macro_group"))
-    cap = None
-    for group, column in CAP_COLUMNS.items():
-        cap = (F.when if cap is None else cap.when)(F.col("macro_group") == group, F.col(column))
-    caps = params.select("ledger_id", *CAP_COLUMNS.values())
-    spent = (
-        expenses.filter(F.col("month_no").isNotNull() & F.col("macro_group").isin(*CAPPED_GROUPS))
-        .groupBy("ledger_id", "month_no", "macro_group")
-        .agg(money_sum(F.abs(F.col("amount"))).alias("actual"))
-    )
+def budget_actuals(totals: DataFrame, params: DataFrame) -> DataFrame:
+    """Cap and actual spending for every ledger, available month and capped group.
+
+    `totals` are monthly totals with the spending of each capped group.
+    """
     zero = F.lit(0).cast(MONEY)
-    return (
-        slots.join(caps, "ledger_id", "left")
-        .join(spent, ["ledger_id", "month_no", "macro_group"], "left")
-        .select(
-            *MONTH_KEY, "macro_group",
-            F.coalesce(cap, zero).alias("cap"),
-            F.coalesce(F.col("actual"), zero).alias("actual"),
+    groups = F.array(*[
+        F.struct(
+            F.lit(group).alias("macro_group"),
+            F.coalesce(F.col(CAP_COLUMNS[group]), zero).alias("cap"),
+            F.col(SPEND_COLUMNS[group]).alias("actual"),
         )
-    )
+        for group in CAPPED_GROUPS
+    ])
+    caps = params.select("ledger_id", *CAP_COLUMNS.values())
+    return totals.join(caps, "ledger_id", "left").select(*MONTH_KEY, F.inline(groups))
 
 
 def investment_goal(totals: DataFrame, params: DataFrame) -> DataFrame:
@@ -82,20 +77,24 @@ def budget_segments(variance: DataFrame) -> DataFrame:
     return variance.select(*MONTH_KEY, "macro_group", F.inline(segments))
 
 
-def monthly_scorecard(flow: DataFrame, goal: DataFrame, variance: DataFrame) -> DataFrame:
-    """Cash flow, investment goal and cap overruns side by side, one row per ledger-month."""
-    overruns = variance.groupBy("ledger_id", "month_no").agg(
-        F.count(F.when(F.col("overrun") > 0, 1)).cast("int").alias("overrun_groups"),
-        money_sum(F.col("overrun")).alias("total_overrun"),
+def monthly_scorecard(totals: DataFrame, params: DataFrame) -> DataFrame:
+    """Cash flow, investment goal and cap overruns side by side, one row per ledger-month.
+
+    `totals` are monthly totals with the spending of each capped group.
+    """
+    zero = F.lit(0).cast(MONEY)
+    settings = params.select("ledger_id", "investment_target", *CAP_COLUMNS.values())
+    overruns = [
+        F.greatest(F.col(SPEND_COLUMNS[group]) - F.coalesce(F.col(CAP_COLUMNS[group]), zero), zero)
+        for group in CAPPED_GROUPS
+    ]
+    months = totals.join(settings, "ledger_id", "left").select(
+        *MONTH_KEY, "income", "spend", "net_inv",
+        F.coalesce(F.col("investment_target"), zero).alias("target"),
+        sum((o > 0).cast("int") for o in overruns).alias("overrun_groups"),
+        money(sum(overruns)).alias("total_overrun"),
     )
-    g = goal.select("ledger_id", "month_no", "target")
-    return (
-        flow.join(g, ["ledger_id", "month_no"], "left")
-        .join(overruns, ["ledger_id", "month_no"], "left")
-        .select(
-            *MONTH_KEY, "income", "spend", "free_cash", "savings_rate", "invested", "target",
-            (F.col("invested") >= F.col("target")).alias("goal_met"),
-            F.coalesce(F.col("overrun_groups"), F.lit(0)).alias("overrun_groups"),
-            F.coalesce(F.col("total_overrun"), F.lit(0).cast(MONEY)).alias("total_overrun"),
-        )
+    return cash_flow(months, [*MONTH_KEY, "target", "overrun_groups", "total_overrun"]).select(
+        *MONTH_KEY, "income", "spend", "free_cash", "savings_rate", "invested", "target",
+        (F.col("invested") >= F.col("target")).alias("goal_met"), "overrun_groups", "total_overrun",
     )

@@ -30,15 +30,15 @@ def default_month(available: DataFrame, as_of: dt.date) -> DataFrame:
 def evaluation_month(available: DataFrame, as_of: dt.date) -> DataFrame:
     """Each ledger's goal month: the available month just before the reporting month (gaps
     skipped); the first available month when the reporting month is the first."""
-    chosen = default_month(available, as_of).select("ledger_id", F.col("month_no").alias("_report_no"))
     month = F.struct(F.col("month_no").alias("month_no"), F.col("pay_month").alias("pay_month"))
+    # Without as_of's month, the reporting month is the first one, and so is the goal month.
     picked = (
-        available.join(chosen, "ledger_id")
-        .groupBy("ledger_id")
+        available.groupBy("ledger_id")
         .agg(
-            F.max(F.when(F.col("month_no") < F.col("_report_no"), month)).alias("_before"),
+            F.bool_or(F.col("month_no") == as_of.month).alias("_current"),
+            F.max(F.when(F.col("month_no") < as_of.month, month)).alias("_before"),
             F.min(month).alias("_first"),
         )
-        .select("ledger_id", F.coalesce("_before", "_first").alias("_pick"))
+        .select("ledger_id", F.coalesce(F.when(F.col("_current"), F.col("_before")), "_first").alias("_pick"))
     )
     return picked.select("ledger_id", "_pick.pay_month", "_pick.month_no")

@@ -57,8 +57,9 @@ def _stored(df: DataFrame, reports_dir: str, view: str, table: str) -> DataFrame
 
 
 def stored_totals(ledger: DataFrame, reports_dir: str) -> DataFrame:
-    """Monthly totals written once; the health and goals views both start from them."""
-    return _stored(cashflow.monthly_totals(ledger), reports_dir, "health", "monthly_totals")
+    """Monthly totals with the capped groups' spending, written once; the health and goals views
+    both start from them."""
+    return _stored(cashflow.monthly_totals(ledger, with_groups=True), reports_dir, "health", "monthly_totals")
 
 
 def _months(totals: DataFrame) -> DataFrame:
@@ -82,9 +83,10 @@ def health_view(ledger: DataFrame, as_of: dt.date, reports_dir: str, totals: Dat
     _write(_at_month(cashflow.cash_allocation(flow), month), reports_dir, "health", "cash_allocation")
     _write(_at_month(cashflow.net_invested(totals), month), reports_dir, "health", "net_invested")
     _write(_at_month(cashflow.spend_by_bank(expenses), month), reports_dir, "health", "spend_by_bank")
-    _write(_at_month(cashflow.statement(expenses), month), reports_dir, "health", "expense_statement")
+    # The month's rows alone are numbered.
+    _write(cashflow.statement(_at_month(expenses, month)), reports_dir, "health", "expense_statement")
     _write(
-        _at_month(cashflow.statement(selections.investment_flows(ledger)), month),
+        cashflow.statement(_at_month(selections.investment_flows(ledger), month)),
         reports_dir, "health", "investment_statement",
     )
     return _at_month(flow, month)
@@ -104,7 +106,7 @@ def cost_view(ledger: DataFrame, params: DataFrame, reports_dir: str, k: int = 1
     aggregation with the group in every set.
     """
     analysis = selections.analysis_expenses(ledger)
-    _write(breakdowns.top_payees(selections.third_party_expenses(analysis, params), k), reports_dir, "cost", "top_payees")
+    _write(breakdowns.top_payees(analysis, params, k), reports_dir, "cost", "top_payees")
     _write(breakdowns.expense_groups(analysis), reports_dir, "cost", "expense_groups")
     _write(breakdowns.spend_drilldown_all_groups(analysis), reports_dir, "cost", "drilldown")
     return breakdowns.spend_by_month_group(analysis)
@@ -117,10 +119,11 @@ def projection_view(
     the labels skipped as too long."""
     parsed = installments.parse_installments(ledger)
     expanded = _stored(installments.expand_installments(parsed, as_of, max_remaining), reports_dir, "projection", "schedule")
-    _write(installments.projected_months(expanded), reports_dir, "projection", "projected_months")
+    monthly = installments.monthly_installments(parsed, as_of, max_remaining)
+    _write(installments.projected_months(monthly), reports_dir, "projection", "projected_months")
     _write(installments.installment_details(expanded), reports_dir, "projection", "details")
     _write(installments.long_installments(parsed, max_remaining), reports_dir, "projection", "skipped_labels")
-    return installments.projected_cost(expanded)
+    return installments.projected_cost(monthly)
 
 
 def goals_view(
@@ -128,16 +131,13 @@ def goals_view(
 ) -> DataFrame:
     """Evaluation month's investment result; writes cap variance, segments and labels."""
     totals = totals if totals is not None else stored_totals(ledger, reports_dir)
-    available = _months(totals)
-    month = periods.evaluation_month(available, as_of)
-    goal = goals.investment_goal(totals, params)
+    chosen = _at_month(totals, periods.evaluation_month(_months(totals), as_of))
     variance = _stored(
-        _at_month(goals.budget_variance(goals.budget_actuals(available, selections.real_expenses(ledger), params)), month),
-        reports_dir, "goals", "budget_variance",
+        goals.budget_variance(goals.budget_actuals(chosen, params)), reports_dir, "goals", "budget_variance"
     )
     _write(goals.budget_segments(variance), reports_dir, "goals", "budget_segments")
-    _write(formatting.variance_labels(_at_month(goal, month), variance), reports_dir, "goals", "variance_labels")
-    return _at_month(goal, month)
+    _write(formatting.variance_labels(chosen, params), reports_dir, "goals", "variance_labels")
+    return goals.investment_goal(chosen, params)
 
 
 def wealth_view(ledger: DataFrame, params: DataFrame, reports_dir: str) -> DataFrame:

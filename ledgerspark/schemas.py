@@ -135,6 +135,11 @@ LEDGER_SETTINGS = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+LEDGER_HOUSEHOLDS = T.StructType([
+    T.StructField("ledger_id", T.LongType()),
+    T.StructField("household_id", T.LongType()),
+])
+
 SPENDING_CAPS = T.StructType([
     T.StructField("ledger_id", T.LongType()),
     T.StructField("macro_group", T.StringType()),

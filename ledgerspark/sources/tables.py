@@ -46,6 +46,10 @@ def read_ledger_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ledger_settings", schemas.LEDGER_SETTINGS)
 
 
+def read_ledger_households(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "ledger_households", schemas.LEDGER_HOUSEHOLDS)
+
+
 def read_spending_caps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "spending_caps", schemas.SPENDING_CAPS)
 

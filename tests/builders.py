@@ -60,7 +60,7 @@ def landed_row(ledger_id, page_id, props, snapshot_at=None, response_no=0, edite
     }
 
 
-def write_tables(spark, folder, landed_rows, settings=(), caps=(), debts=()):
+def write_tables(spark, folder, landed_rows, settings=(), caps=(), debts=(), households=()):
     """Write a complete tables folder: landed pages, default taxonomy and calendar, parameters."""
     os.makedirs(folder, exist_ok=True)
 
@@ -75,4 +75,5 @@ def write_tables(spark, folder, landed_rows, settings=(), caps=(), debts=()):
     save("ledger_settings", settings, schemas.LEDGER_SETTINGS)
     save("spending_caps", caps, schemas.SPENDING_CAPS)
     save("debts", debts, schemas.DEBTS)
+    save("ledger_households", households, schemas.LEDGER_HOUSEHOLDS)
     return folder

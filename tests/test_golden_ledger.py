@@ -195,6 +195,47 @@ def test_reporting_months(spark, golden):
     assert [r.pay_month for r in jobs.evaluation_month(spark, golden, march).collect()] == ["Fevereiro"]
 
 
+def test_selections(spark, golden):
+    amounts = {r.page_id: (r.stored_amount, r.amount) for r in jobs.normalize_amounts(spark, golden).collect()}
+    assert (amounts["1"], amounts["2"], amounts["20"]) == ((D(-8000), D(8000)), (D(2000), D(-2000)), (D(0), D(0)))
+    assert {r.txn_id for r in jobs.filter_month(spark, golden, "Março").collect()} == {"17", "18", "19"}
+    income = {r.txn_id: r.amount for r in jobs.real_income(spark, golden).collect()}
+    assert income == {"1": D(8000), "8": D(80), "10": D(8000), "13": D(150), "21": D(20)}
+    groups = sorted((r.position, r.macro_group) for r in jobs.expense_groups(spark, golden).collect())
+    assert groups == [(1, "Despesas essenciais"), (2, "Gastos não essenciais"), (3, "Impostos e taxas"), (4, "Investimentos")]
+    february = jobs.spend_drilldown(spark, golden, month="Fevereiro").collect()
+    assert {r.category: r.total for r in february if r.level == "category"} == {"Moradia": D(2000), "Supermercado": D(120)}
+
+
+def test_scorecard_and_year(spark, golden):
+    months = by(jobs.monthly_scorecard(spark, golden).collect(), "pay_month")
+    results = {m: (r.goal_met, r.overrun_groups, r.total_overrun) for m, r in months.items()}
+    assert results == {"Janeiro": (True, 1, D("100.50")), "Fevereiro": (False, 0, D(0)), "Março": (False, 1, D(20))}
+    year = jobs.ledger_year_summary(spark, golden).collect()[0]
+    assert (year.months, year.deficit_months, year.income, year.spend, year.net_inv) == (3, 1, D(16230), D("5630.50"), D(-1200))
+    assert (year.invested, year.free_cash, year.saved) == (D(1200), D("9399.50"), D("10599.50"))
+
+
+def test_payees_over_the_year(spark, golden):
+    trend = jobs.payee_trend(spark, golden).where("payee = 'Construtora'").collect()
+    assert sorted((r.position, r.pay_month, r.total, r.cumulative) for r in trend) == [
+        (1, "Janeiro", D(2000), D(2000)), (2, "Fevereiro", D(2000), D(4000))]
+    assert [tuple(r) for r in jobs.recurring_payees(spark, golden).collect()] == [(1, "Construtora", 2, 3, D(2000))]
+
+
+def test_open_installments(spark, golden):
+    # 4 of 300 and 14 of 400, the last one 13 months after November 2026.
+    rows = [tuple(r) for r in jobs.open_installment_commitment(spark, golden, AS_OF).collect()]
+    assert rows == [(1, 2, 18, D(6800), 2027, 12, "Dezembro")]
+
+
+def test_monthly_installments_equal_the_schedule(spark, golden):
+    schedule = jobs.expand_installments(spark, golden, AS_OF).groupBy("proj_month_no").sum("amount").collect()
+    monthly = jobs.monthly_installments(spark, golden, AS_OF)
+    assert monthly.count() == 4 + 12
+    assert dict(map(tuple, monthly.groupBy("proj_month_no").sum("cost").collect())) == dict(map(tuple, schedule))
+
+
 def test_localized_money(spark, golden):
     text = by(jobs.localize_report(spark, golden).collect(), "pay_month")
     assert text["Janeiro"].income_text == "8.080,00"

@@ -64,3 +64,12 @@ def test_monthly_measures_combine_before_the_shuffle(spark, sample_dir):
 def test_version_collapse_is_keyed_by_page(spark, sample_dir):
     plan = plan_of(jobs.ledger_of(spark, sample_dir))
     assert "hashpartitioning(ledger_id#" in plan and "page_id#" in plan.split("hashpartitioning(ledger_id#")[1].split(")")[0]
+
+
+@pytest.mark.parametrize("name", [
+    "monthly_scorecard", "variance_labels", "budget_actuals", "budget_variance", "budget_segments", "investment_goal",
+    "evaluation_month", "ledger_year_summary", "top_payees", "payee_trend", "restated_months", "projected_cost",
+])
+def test_landed_pages_are_scanned_once(spark, sample_dir, name):
+    scans = [s for s in scanned_schemas(getattr(jobs, name)(spark, sample_dir)) if "properties" in s]
+    assert len(scans) == 1

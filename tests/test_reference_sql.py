@@ -11,7 +11,7 @@ import pytest
 from ledgerspark import jobs
 from ledgerspark.operators.sql import names, reference_sql
 
-TABLES = ["landed_pages", "category_groups", "pay_months", "ledger_settings", "spending_caps", "debts"]
+TABLES = ["landed_pages", "category_groups", "pay_months", "ledger_settings", "spending_caps", "debts", "ledger_households"]
 
 
 def _norm(value):
