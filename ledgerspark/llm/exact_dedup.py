@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -65,29 +66,48 @@ def _slot(key: Column | str, depth: int) -> Column:
     return F.shiftrightunsigned(key, 64 - depth).cast("int") if depth else F.lit(0)
 
 
-def grow_directory(entries: DataFrame, bucket_bytes: int, most_splits: int = 4) -> list[int]:
-    """Bucket number of every slot; the list's length is a power of two.
+@dataclass(frozen=True)
+class Directory:
+    """Leads every key to its bucket.
 
-    Splitting stops after `most_splits` doublings: by then only a key with very many copies can
-    still overfill a bucket, and more bits would not divide it. Owners read buckets in order and
-    keep one chain in memory, so such a bucket is only longer, not too large.
+    It starts with one bucket for each value of the key's leading `depth` bits. Each doubling looks at
+    one more bit, and `splits` names the buckets it divided, with the new bucket that takes the keys in
+    which that bit is set. Slots of undivided buckets are not listed, so the directory stays small
+    however many buckets there are.
+    """
+
+    depth: int
+    splits: tuple[dict[int, int], ...] = ()
+
+    @property
+    def buckets(self) -> int:
+        return (1 << self.depth) + sum(map(len, self.splits))
+
+    def bucket(self, key: str) -> Column:
+        found = _slot(key, self.depth)
+        for level, upper in enumerate(self.splits):
+            is_upper = F.shiftrightunsigned(key, 63 - self.depth - level).bitwiseAND(F.lit(1)) == 1
+            new = F.element_at(F.create_map(*[F.lit(n) for pair in upper.items() for n in pair]), found)
+            found = F.coalesce(F.when(is_upper, new), found)
+        return found
+
+
+def grow_directory(entries: DataFrame, bucket_bytes: int, most_splits: int = 4) -> Directory:
+    """Double the directory until no bucket is overfull.
+
+    It stops after `most_splits` doublings: by then only a key with very many copies can still
+    overfill a bucket, and more bits would not divide it. Owners read buckets in order and keep one
+    chain in memory, so such a bucket is only longer, not too large.
     """
     volume = entries.agg(F.sum("size").alias("size")).first()["size"] or 0
-    depth = max(0, (volume // bucket_bytes).bit_length())
-    directory = list(range(1 << depth))
+    directory = Directory((volume // bucket_bytes).bit_length())
     for _ in range(most_splits):
-        held = F.element_at(F.lit(directory), _slot("key", depth) + 1)
-        sizes = entries.groupBy(held.alias("bucket")).agg(F.sum("size").alias("size"), (F.min("key") != F.max("key")).alias("divisible"))
+        sizes = entries.groupBy(directory.bucket("key").alias("bucket")).agg(F.sum("size").alias("size"), (F.min("key") != F.max("key")).alias("divisible"))
         overfull = [r["bucket"] for r in sizes.where((F.col("size") > 2 * bucket_bytes) & F.col("divisible")).collect()]
         if not overfull:
             break
-        upper = {bucket: max(directory) + 1 + k for k, bucket in enumerate(sorted(overfull))}
-        doubled = [bucket for bucket in directory for _ in range(2)]
-        for bucket, new in upper.items():
-            slots = [k for k, own in enumerate(doubled) if own == bucket]
-            for slot in slots[len(slots) // 2 :]:
-                doubled[slot] = new
-        directory, depth = doubled, depth + 1
+        upper = {bucket: directory.buckets + k for k, bucket in enumerate(sorted(overfull))}
+        directory = Directory(directory.depth, (*directory.splits, upper))
     return directory
 
 
@@ -120,8 +140,7 @@ def find_exact_copies(documents: DataFrame, bucket_bytes: int = 64 << 20) -> Dat
     rows = stored(rows.mapInArrow(_collapse_own_copies, "row long, doc_id long, entry long, text_sha256 string, key long, size long, text binary"), "text-index")
     entries = rows.where("text is not null")
     directory = grow_directory(entries, bucket_bytes)
-    bucket = F.element_at(F.lit(directory), _slot("key", len(directory).bit_length() - 1) + 1)
-    owned = entries.select("key", "entry", "text").repartitionById(max(directory) + 1, bucket).sortWithinPartitions("key", "entry")
+    owned = entries.select("key", "entry", "text").repartitionById(directory.buckets, directory.bucket("key")).sortWithinPartitions("key", "entry")
     same = stored(owned.mapInArrow(_chain_equal_keys, "entry long, first long"), "equal-entries")
 
     order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")

@@ -39,7 +39,20 @@ def test_exact_copies_equal_brute_force(odd_documents):
 def test_directory_splits_only_overfull_buckets(spark):
     entries = spark.range(64).selectExpr("if(id < 60, id * 1000, -id * shiftleft(1L, 56)) as key", "10L as size")
     directory = grow_directory(entries, bucket_bytes=200)
-    assert len(directory) & (len(directory) - 1) == 0 and len(set(directory)) < len(directory)
+    # The four large keys stay where they were; the small ones share all leading bits but are tried four times.
+    assert directory.depth == 2 and [len(split) for split in directory.splits] == [1, 1, 1, 1]
+    buckets = {r["key"]: r["bucket"] for r in entries.select("key", directory.bucket("key").alias("bucket")).collect()}
+    assert len({b for key, b in buckets.items() if key >= 0}) == 1
+    assert {b for key, b in buckets.items() if key < 0} == {3}
+
+
+def test_directory_halves_a_full_bucket_by_its_next_bit(spark):
+    entries = spark.range(64).selectExpr("id * shiftleft(1L, 56) as key", "10L as size")
+    directory = grow_directory(entries, bucket_bytes=200)
+    sizes = entries.groupBy(directory.bucket("key").alias("bucket")).count().collect()
+    # All keys start in one of the four buckets, which is divided until none is overfull.
+    assert sum(r["count"] for r in sizes) == 64 and max(r["count"] for r in sizes) * 10 <= 400
+    assert all(0 <= r["bucket"] < directory.buckets for r in sizes)
 
 
 def test_no_documents_have_no_duplicates(no_documents):
