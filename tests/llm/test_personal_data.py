@@ -65,6 +65,29 @@ def test_finds_numbers_that_rules_miss(spark):
     assert all([(s["start"], s["kind"]) for s in found[k]["certain"]] == [(a, ["email", "ip", "card", "phone"][y]) for a, y, _ in plain_spans(text)] for k, text in rows)
 
 
+def made_up_numbers(seed):
+    """Endless card numbers that pass the check digit and phone numbers without a country code; all are invented."""
+    rng = random.Random(seed)
+    while True:
+        card = next(c for c in iter(lambda: str(rng.randrange(10**15, 10**16)), "") if passes_luhn(c))
+        yield card, f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+
+
+def test_finds_numbers_that_rules_miss_where_they_are_frequent(spark):
+    numbers = made_up_numbers(6)
+    rows, expected = [], {}
+    for k in range(600):
+        (one, phone), (two, _) = next(numbers), next(numbers)
+        text, found = [
+            (f"paid with {one} {two} today", [(10, "card", 26), (27, "card", 43)]), (f"please ring {phone} at noon", [(12, "phone", 26)]),
+            (f"sent {one} there", [(5, "card", 21)]), (f"call +1 {phone} now", [(5, "phone", 22)]),
+        ][k % 4 if k % 20 < 4 else k % 2]
+        rows.append((k, text))
+        expected[k] = found
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in found} == expected
+
+
 def test_odd_and_no_documents(odd_documents, no_documents):
     found = find_personal_data(odd_documents).collect()
     assert len(found) == odd_documents.count() and not any(r["spans"] for r in found)
