@@ -74,7 +74,7 @@ def spans_by_rule(text: str) -> list[Span]:
 
 def doubtful_windows(text: str) -> list[tuple[int, int]]:
     """Stretches around numbers of seven or more digits and around @ signs."""
-    near = [(m.start(), m.end()) for m in _NUMBER.finditer(text) if m.end() - m.start() <= _LONGEST]
+    near = [(m.start(), m.end()) for m in _NUMBER.finditer(text)]
     near += [(m.start() - 30, m.end() + 40) for m in re.finditer("@", text)]
     merged: list[tuple[int, int]] = []
     for start, end in sorted((max(0, a - 8), min(len(text), b + 8)) for a, b in near):

@@ -88,6 +88,18 @@ def test_finds_numbers_that_rules_miss_where_they_are_frequent(spark):
     assert {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in found} == expected
 
 
+def test_finds_every_number_of_a_long_list(spark):
+    numbers = made_up_numbers(7)
+    rows = [(k, f"call +1 {phone} now" if k % 2 else f"sent {card} there") for k, (card, phone) in zip(range(200), numbers)]
+    cards, phones = zip(*(next(numbers) for _ in range(150)), strict=True)
+    lists = {1000: cards[:5], 1001: phones[:6], 1002: cards, 1003: phones}
+    rows += [(k, " ".join(listed)) for k, listed in lists.items()]
+    found = {r["doc_id"]: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, listed in lists.items():
+        text = " ".join(listed)
+        assert [text[s["start"] : s["end"]] for s in found[k]["spans"]] == list(listed)
+
+
 def test_odd_and_no_documents(odd_documents, no_documents):
     found = find_personal_data(odd_documents).collect()
     assert len(found) == odd_documents.count() and not any(r["spans"] for r in found)
