@@ -21,12 +21,14 @@ class WordTokenizer:
 
     Words repeat so often that looking them up is far cheaper than encoding them again. Words
     beyond that number are encoded each time, so memory stays bounded and results are the same.
-    The strings of special tokens are ordinary text.
+    The string of an added token, such as <|endoftext|>, has that token's id wherever it stands; texts
+    that hold one are encoded whole, as such a token also decides how the text around it is cut.
     """
 
     def __init__(self, path: str, remembered: int = 700_000) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self._known: dict[str, bytes] = {}
         self._remembered = remembered
 
@@ -36,7 +38,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
-        split = [_WORD_START.split(text) for text in texts]
+        split = [[text] if self._added.search(text) else _WORD_START.split(text) for text in texts]
         firsts = self._encoded([words[0] for words in split])
         rests = [words[1:] for words in split]
         known = self._known

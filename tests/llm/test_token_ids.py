@@ -18,18 +18,23 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 @pytest.mark.parametrize("remembered", [0, 50, 10_000])
 def test_word_wise_ids_equal_plain_ids(plain, remembered):
     draws, pieces = random.Random(3), ["a", "it's", " ", "  ", "\n", "\t", " \n ", " ", " ", "​", "é", "日本", "12", "!?", "\x1c", "x" * 40, "\x85", "🎉"]
+    pieces += ["<|endoftext|>", "<|endof"]
     texts = ["".join(draws.choices(pieces, k=draws.randrange(30))) for _ in range(3000)]
     found = WordTokenizer(PATH, remembered).encode(texts)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [plain(text)[:-1] for text in texts]
 
 
+def test_added_token_in_a_text_has_its_own_id():
+    (ids,) = WordTokenizer(PATH).encode(["one text <|endoftext|> and another"])
+    assert np.frombuffer(ids, "<u4").tolist().count(50256) == 1
+
+
 def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
