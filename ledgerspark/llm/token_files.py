@@ -1,7 +1,7 @@
 """Token-id files from which single documents can be read.
 
-A file holds one zstandard frame per group of documents, each compressed on its own, then a table of
-the frames, then a fixed-size tail. All integers are little-endian:
+A file holds zstandard frames, each compressed on its own and by default with a single document, then a
+table of the documents and one of the frames, then a fixed-size tail. All integers are little-endian:
 
     frame         zstandard data of the ids, 4 bytes each, documents one after the other
     documents     per document: id (8 bytes), frame number (4), first id in the frame (4), ids (4)
@@ -31,6 +31,7 @@ _FRAME = np.dtype([("position", "<u8"), ("length", "<u4"), ("crc", "<u4")])
 _TAIL = np.dtype([("documents", "<u8"), ("frames", "<u8"), ("crc", "<u4"), ("mark", "S4")])
 _MARK = b"TIDS"
 _ENCODE_AT_ONCE = 512
+_READ_AT_ONCE = 1 << 20
 
 
 class TokenFileWriter:
@@ -80,19 +81,23 @@ def read_token_file(source: pa.NativeFile, wanted: Collection[int] | None = None
         chosen = np.isin(rows["doc_id"], np.fromiter(wanted, np.int64))
         rows, starts = rows[chosen], starts[chosen]
     decompressor, loaded, ids = zstandard.ZstdDecompressor(), -1, np.empty(0, "<u4")
+    ahead, held_from, held = _READ_AT_ONCE if wanted is None else 0, 0, b""
     for (doc_id, frame, first, count), start in zip(rows.tolist(), starts.tolist(), strict=True):
         if frame != loaded:
             position, packed, frame_crc = frame_rows[frame].tolist()
-            data = source.read_at(packed, position)
+            if position + packed > held_from + len(held) or position < held_from:
+                held_from, held = position, source.read_at(max(packed, ahead), position)
+            data = held[position - held_from : position - held_from + packed]
             if zlib.crc32(data) != frame_crc:
                 raise ValueError(f"frame {frame} of the token file is damaged")
             ids, loaded = np.frombuffer(decompressor.decompress(data), "<u4"), frame
         yield doc_id, start, ids[first : first + count]
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, files: int, frame_bytes: int = 1 << 18) -> DataFrame:
+def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, files: int, frame_bytes: int = 0) -> DataFrame:
     """Write the ids of `documents` (doc_id, text) to about `files` files in ascending id order.
 
+    Every document is a frame of its own unless `frame_bytes` asks for larger ones, which take less room.
     `folder` is a new folder that all executors reach, as a path or URI. A null text is empty; rows
     without an id have no place in the order and come first, as id -1. A file gets its final name only
     when it is complete, so a task that runs again leaves no half-written file. Returns file, place and

@@ -63,6 +63,17 @@ def test_damaged_token_file_is_refused(spark, odd_documents, tmp_path):
         read_token_files(files, str(folder)).collect()
 
 
+def test_a_document_is_read_without_its_neighbours(spark, odd_documents, plain, tmp_path):
+    folder = tmp_path / "ids"
+    files = write_token_files(odd_documents.where("doc_id in (3, 6, 8)").distinct(), str(folder), PATH, files=1)
+    files = spark.createDataFrame(files.collect(), files.schema)
+    path = next(p for p in folder.glob("*.ids") if p.stat().st_size > 100)
+    data = bytearray(path.read_bytes())
+    data[10] ^= 255
+    path.write_bytes(data)
+    assert [r["n_tokens"] for r in read_token_files(files, str(folder), wanted=[6]).collect()] == [len(plain("12 34 !? 56"))]
+
+
 def test_packing_places_every_id_once(odd_documents, plain):
     pieces = pack_documents(odd_documents, PATH, partitions=3, sequence_tokens=64).collect()
     texts = {r["doc_id"]: plain(r["text"]) for r in odd_documents.collect()}
