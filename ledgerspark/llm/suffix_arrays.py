@@ -90,7 +90,7 @@ def suffix_array(text: np.ndarray, words: np.ndarray) -> np.ndarray:
 
     Suffixes smaller than both neighbours split the text into substrings. Those are sorted by
     induction and named; those that share a name are sorted again by the names that follow them,
-    recursively and twice as far each time, until all differ. The sorted suffixes then induce the order of all others.
+    twice as far each time, until all differ (prefix doubling, n log² n at worst). The sorted suffixes then induce the order of all others.
     """
     small = _smaller_than_next(text)
     leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
