@@ -39,6 +39,7 @@ from ledgerspark.operators import (
 )
 from ledgerspark.plans import ledger_store, views
 from ledgerspark.sources import reports, tables
+from ledgerspark.sources.folders import stored_step
 from ledgerspark.session import workspace_dir
 from ledgerspark.streaming import ledger_stream
 from ledgerspark.vocabulary import ESSENTIALS_GROUP, MAX_REMAINING_INSTALLMENTS, MONTH_NAMES
@@ -96,22 +97,13 @@ def params_of(spark: SparkSession, tables_dir: str, every_ledger: bool = True) -
     )
 
 
-def stored_rows(spark: SparkSession, tables_dir: str, job: str, rows: DataFrame) -> DataFrame:
-    """`rows` written to the workspace and read back, for jobs that go over them more than once:
-    the landed pages are then read and collapsed once."""
-    path = os.path.join(_state_dir(spark, "tables", tables_dir), "steps", job)
-    reports.write_report(rows, path)
-    return reports.read_report(spark, path)
-
-
 # ---- ingest --------------------------------------------------------------------------------
 
 def ingest_ledger(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Build the current typed ledger (one row per live page), write it as a table and
     return the stored table. Default location: the workspace, keyed by the input folder."""
     path = out_path or os.path.join(_state_dir(spark, "tables", tables_dir), "ledger")
-    reports.write_report(ledger_of(spark, tables_dir), path, sort_by=["ledger_id"])
-    return reports.read_report(spark, path)
+    return reports.write_report(ledger_of(spark, tables_dir), path, sort_by=["ledger_id"])
 
 
 def ledger_as_of(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
@@ -197,7 +189,7 @@ def analysis_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def third_party_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost-analysis outflows paid to third parties."""
-    analysis = selections.analysis_expenses(ledger_of(spark, tables_dir))
+    analysis = stored_step(selections.analysis_expenses(ledger_of(spark, tables_dir)), "third_party_expenses")
     return selections.third_party_expenses(analysis, params_of(spark, tables_dir, every_ledger=False))
 
 
@@ -246,13 +238,13 @@ def spend_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expense_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spending rows per ledger-month, numbered chronologically."""
     rows = real_expenses(spark, tables_dir).select(*cashflow.STATEMENT_ROWS)
-    return cashflow.statement(stored_rows(spark, tables_dir, "expense_statement", rows))
+    return cashflow.statement(stored_step(rows, "expense_statement"))
 
 
 def investment_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Investment rows per ledger-month, numbered chronologically."""
     rows = investment_flows(spark, tables_dir).select(*cashflow.STATEMENT_ROWS)
-    return cashflow.statement(stored_rows(spark, tables_dir, "investment_statement", rows))
+    return cashflow.statement(stored_step(rows, "investment_statement"))
 
 
 # ---- periods -------------------------------------------------------------------------------
@@ -321,7 +313,7 @@ def payee_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recurring_payees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Third-party payees charged in most of a ledger's months, with their typical monthly amount."""
     columns = ["ledger_id", "payee", "category", "amount", "pay_month", "month_no"]
-    ledger = stored_rows(spark, tables_dir, "recurring_payees", ledger_of(spark, tables_dir).select(*columns))
+    ledger = stored_step(ledger_of(spark, tables_dir).select(*columns), "recurring_payees")
     return breakdowns.recurring_payees(
         selections.analysis_expenses(ledger), periods.available_months(ledger),
         params_of(spark, tables_dir, every_ledger=False),
@@ -384,7 +376,7 @@ def installment_detail(
     day = resolve_as_of(spark, as_of)
     month = month or MONTH_NAMES[day.month - 1]
     due = installments.due_in(expand_installments(spark, tables_dir, day, max_remaining), month)
-    return installments.installment_detail(stored_rows(spark, tables_dir, "installment_detail", due))
+    return installments.installment_detail(stored_step(due, "installment_detail"))
 
 
 # ---- goals ---------------------------------------------------------------------------------
@@ -421,20 +413,26 @@ def monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- wealth --------------------------------------------------------------------------------
 
+def ledger_wealth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening balance, asset growth, debts and payments of every ledger, from one pass over the landed pages."""
+    # Deleted pages stay, so that a ledger whose pages are all deleted keeps its row.
+    current = pages.normalize_amounts(pages.latest_versions(flat_pages(spark, tables_dir)))
+    return wealth.ledger_wealth(current, params_of(spark, tables_dir, every_ledger=False))
+
+
 def asset_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening balance plus the year's fixed-income movements."""
-    return wealth.asset_balance(asset_impact(spark, tables_dir), params_of(spark, tables_dir))
+    return wealth.asset_balance(ledger_wealth(spark, tables_dir))
 
 
 def net_worth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Asset balance minus the configured house and land debts."""
-    params = params_of(spark, tables_dir)
-    return wealth.net_worth(wealth.asset_balance(asset_impact(spark, tables_dir), params), params)
+    return wealth.net_worth(ledger_wealth(spark, tables_dir))
 
 
 def liability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configured debt, amount paid and remainder per liability."""
-    return wealth.liability_summary(liability_payments(spark, tables_dir), params_of(spark, tables_dir))
+    return wealth.liability_summary(ledger_wealth(spark, tables_dir))
 
 
 def liability_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,7 +442,9 @@ def liability_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def asset_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly asset impact, running total and balance."""
-    return wealth.asset_running_balance(asset_impact(spark, tables_dir), params_of(spark, tables_dir))
+    return wealth.asset_running_balance(
+        asset_impact(spark, tables_dir), params_of(spark, tables_dir, every_ledger=False)
+    )
 
 
 # ---- comparisons and corrections -----------------------------------------------------------
@@ -452,19 +452,19 @@ def asset_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def owner_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net worth and savings rate of every household and ledger year."""
     columns = ["ledger_id", "category", "amount", "pay_month", "month_no", "macro_group"]
-    ledger = stored_rows(spark, tables_dir, "owner_history", ledger_of(spark, tables_dir).select(*columns))
+    ledger = stored_step(ledger_of(spark, tables_dir).select(*columns), "owner_history")
     params = params_of(spark, tables_dir, every_ledger=False)
     return comparisons.owner_history(
         tables.read_ledger_households(spark, tables_dir), tables.read_ledger_settings(spark, tables_dir),
         cashflow.monthly_totals(ledger),
-        wealth.net_worth(wealth.asset_balance(selections.asset_impact(ledger), params), params),
+        wealth.net_worth(wealth.ledger_wealth(ledger, params)),
     )
 
 
 def compare_with_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ledger's split of spending over the capped groups beside all ledgers of its year."""
     columns = ["ledger_id", "macro_group", "amount"]
-    expenses = stored_rows(spark, tables_dir, "compare_with_peers", real_expenses(spark, tables_dir).select(*columns))
+    expenses = stored_step(real_expenses(spark, tables_dir).select(*columns), "compare_with_peers")
     return comparisons.compare_with_peers(expenses, tables.read_ledger_settings(spark, tables_dir))
 
 
@@ -480,7 +480,7 @@ def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A taxonomy category for every transaction whose label is not in the taxonomy."""
     taxonomy, _ = lookups(spark, tables_dir)
     columns = ["ledger_id", "txn_id", "category", "payee"]
-    ledger = stored_rows(spark, tables_dir, "suggest_categories", ledger_of(spark, tables_dir).select(*columns))
+    ledger = stored_step(ledger_of(spark, tables_dir).select(*columns), "suggest_categories")
     return suggestions.suggest_categories(ledger, taxonomy)
 
 
@@ -515,8 +515,7 @@ def validate_landed_pages(spark: SparkSession, tables_dir: str, out_path: str |
     landed = tables.read_landed_pages(spark, tables_dir)
     flat = pages.flatten_pages(landed.withColumn("number_missing", quality.number_missing()), keep=["number_missing"])
     path = out_path or os.path.join(_state_dir(spark, "tables", tables_dir), "quarantine")
-    reports.write_report(quality.validate_landed_pages(flat, taxonomy, calendar), path, sort_by=["ledger_id"])
-    return reports.read_report(spark, path)
+    return reports.write_report(quality.validate_landed_pages(flat, taxonomy, calendar), path, sort_by=["ledger_id"])
 
 
 def ledger_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -534,8 +533,7 @@ def write_report(
 ) -> DataFrame:
     """Write the cash-flow report to `path` (default: the workspace) and read it back."""
     path = path or os.path.join(_state_dir(spark, "reports", tables_dir), f"cash_flow_{fmt}")
-    reports.write_report(cash_flow(spark, tables_dir), path, fmt, sort_by=["ledger_id"])
-    return reports.read_report(spark, path, fmt)
+    return reports.write_report(cash_flow(spark, tables_dir), path, fmt, sort_by=["ledger_id"])
 
 
 # ---- views and the scheduled refresh -------------------------------------------------------
@@ -619,7 +617,7 @@ def refresh_dashboard(
 
 # Layout version of the folders jobs keep in the workspace; a change of stored columns bumps
 # it, so a rerun never resumes from state written in an older layout.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def _state_dir(spark: SparkSession, kind: str, tables_dir: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.numbering import number_small_groups
 from ledgerspark.functions.rules import money, money_sum
-from ledgerspark.operators.selections import third_party_expenses
+from ledgerspark.operators.selections import third_party_payees
 
 def calendar_order() -> list:
     """Month number ascending with unknown labels last, then label text (code-point order)."""
@@ -94,7 +94,7 @@ def top_payees(analysis: DataFrame, params: DataFrame, k: int = 10) -> DataFrame
     Equal totals order by payee text; `rank` numbers the kept payees from 1. The filter on
     the row number lets Spark keep only k rows per ledger in each task before the shuffle.
     """
-    totals = third_party_expenses(
+    totals = third_party_payees(
         analysis.groupBy("ledger_id", "payee").agg(money_sum(F.col("abs_amount")).alias("total")), params
     )
     w = Window.partitionBy("ledger_id").orderBy(F.col("total").desc(), F.col("payee").asc())
@@ -110,7 +110,7 @@ def payee_months(analysis: DataFrame, params: DataFrame) -> DataFrame:
     monthly = analysis.groupBy("ledger_id", "payee", "pay_month", "month_no").agg(
         money_sum(F.col("abs_amount")).alias("total")
     )
-    return third_party_expenses(monthly, params)
+    return third_party_payees(monthly, params)
 
 
 def payee_trend(analysis: DataFrame, params: DataFrame) -> DataFrame:

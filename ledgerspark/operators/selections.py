@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import (
@@ -28,6 +28,9 @@ from ledgerspark.vocabulary import (
     YIELD_CATEGORY,
 )
 
+# Parts that the rows of one ledger, or of one of its payees, are dealt to.
+SPREAD = 16
+
 
 def _amount():
     return F.col("amount")
@@ -84,25 +87,52 @@ def analysis_expenses(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _parts() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+
+
+def _part(*columns: str) -> Column:
+    """A row's part, from 0 to SPREAD - 1, by a hash of `columns`."""
+    return F.pmod(F.xxhash64(*columns), F.lit(SPREAD)).cast("int")
+
+
+def _names_a_payee() -> Column:
+    """True unless the payee is missing or a card."""
+    return (F.col("payee") != MISSING_TEXT) & ~is_card_payee(F.col("payee"))
+
+
+def _tested_payees(payees: DataFrame, params: DataFrame) -> DataFrame:
+    """`payees` with `_own`: whether the payee matches the owner's name. A very large ledger's payees
+    are dealt to SPREAD tasks, each of which gets a copy of the ledger's one name."""
+    names = params.select(
+        "ledger_id", own_name_pattern(F.coalesce(F.col("own_name"), F.lit(DEFAULT_OWNER_NAME))).alias("_own_pattern"),
+        _parts().alias("_part"),
+    )
+    pattern = F.coalesce(F.col("_own_pattern"), F.lit(f"(?iu){DEFAULT_OWNER_NAME}"))
+    tested = payees.withColumn("_part", _part("payee")).join(names, ["ledger_id", "_part"], "left")
+    return tested.select(*payees.columns, matches_own_name(F.col("payee"), pattern).alias("_own"))
+
+
+def third_party_payees(totals: DataFrame, params: DataFrame) -> DataFrame:
+    """Rows of `totals`, summed per ledger and payee, whose payee is a third party (see `third_party_expenses`)."""
+    return _tested_payees(totals.filter(_names_a_payee()), params).filter(~F.col("_own")).drop("_own")
+
+
 def third_party_expenses(analysis: DataFrame, params: DataFrame) -> DataFrame:
     """Cost-analysis outflows paid to third parties.
 
     Drops payee 'N/A', card payees ('cartão'/'cartao' in any case) and payees matching the
     owner's name as an unanchored, case-insensitive regular expression.
+
+    Each ledger's distinct payees are tested once. Rows paid to the owner are then taken out by ledger,
+    payee and part, so that neither a very large ledger nor a very frequent payee stays with one task.
+    `analysis` is read twice: store rows that are costly to make.
     """
-    names = params.select(
-        "ledger_id", own_name_pattern(F.coalesce(F.col("own_name"), F.lit(DEFAULT_OWNER_NAME))).alias("_own_pattern")
-    )
-    payee = F.col("payee")
-    kept = (
-        analysis.join(names, "ledger_id", "left")
-        .filter(
-            (payee != MISSING_TEXT)
-            & ~is_card_payee(payee)
-            & ~matches_own_name(payee, F.coalesce(F.col("_own_pattern"), F.lit(f"(?iu){DEFAULT_OWNER_NAME}")))
-        )
-    )
-    return kept.select(*analysis.columns)
+    rows = analysis.filter(_names_a_payee())
+    own = _tested_payees(rows.select("ledger_id", "payee").distinct(), params).filter("_own")
+    spread = rows.withColumn("_part", _part(*rows.columns))
+    taken_out = own.select("ledger_id", "payee", _parts().alias("_part"))
+    return spread.join(taken_out, ["ledger_id", "payee", "_part"], "left_anti").select(*analysis.columns)
 
 
 def asset_impact(ledger: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The dashboard's six views and the scheduled refresh, as batch pipelines over all ledgers.
 
 Each view returns its headline table and writes its supporting tables under
-`<reports_dir>/<view>/<table>` (Parquet, overwritten on every run, so a rerun after a stop
+`<reports_dir>/<view>/<table>` (Parquet, a new version on every run, so a rerun after a stop
 replaces output instead of appending). The refresh writes the typed ledger once and reads
 it back, so every view starts from the stored ledger rather than repeating the
 version-collapsing shuffle over the landed pages.
@@ -28,7 +28,7 @@ from ledgerspark.operators import (
     selections,
     wealth,
 )
-from ledgerspark.sources.reports import read_report, write_report
+from ledgerspark.sources.reports import write_report
 from ledgerspark.vocabulary import MAX_REMAINING_INSTALLMENTS
 
 MONTH_KEY = ["ledger_id", "pay_month", "month_no"]
@@ -41,25 +41,18 @@ def stored_ledger(landed: DataFrame, taxonomy: DataFrame, calendar: DataFrame, r
     and lineage is cut, so a lost executor recomputes from the stored files.
     """
     path = os.path.join(reports_dir, "ledger")
-    write_report(pages.build_ledger(landed, taxonomy, calendar), path, sort_by=["ledger_id"])
-    return read_report(landed.sparkSession, path)
+    return write_report(pages.build_ledger(landed, taxonomy, calendar), path, sort_by=["ledger_id"])
 
 
-def _write(df: DataFrame, reports_dir: str, view: str, table: str) -> None:
-    write_report(df, os.path.join(reports_dir, view, table), sort_by=["ledger_id"])
-
-
-def _stored(df: DataFrame, reports_dir: str, view: str, table: str) -> DataFrame:
-    """Write a table that later tables are derived from, and continue from the stored copy."""
-    path = os.path.join(reports_dir, view, table)
-    write_report(df, path, sort_by=["ledger_id"])
-    return read_report(df.sparkSession, path)
+def _write(df: DataFrame, reports_dir: str, view: str, table: str) -> DataFrame:
+    """Write a view's table; tables derived from it continue from the stored copy returned."""
+    return write_report(df, os.path.join(reports_dir, view, table), sort_by=["ledger_id"])
 
 
 def stored_totals(ledger: DataFrame, reports_dir: str) -> DataFrame:
     """Monthly totals with the capped groups' spending, written once; the health and goals views
     both start from them."""
-    return _stored(cashflow.monthly_totals(ledger, with_groups=True), reports_dir, "health", "monthly_totals")
+    return _write(cashflow.monthly_totals(ledger, with_groups=True), reports_dir, "health", "monthly_totals")
 
 
 def _months(totals: DataFrame) -> DataFrame:
@@ -118,7 +111,7 @@ def projection_view(
     """Projected cost per month; writes the schedule, projected months, per-month details and
     the labels skipped as too long."""
     parsed = installments.parse_installments(ledger)
-    expanded = _stored(installments.expand_installments(parsed, as_of, max_remaining), reports_dir, "projection", "schedule")
+    expanded = _write(installments.expand_installments(parsed, as_of, max_remaining), reports_dir, "projection", "schedule")
     monthly = installments.monthly_installments(parsed, as_of, max_remaining)
     _write(installments.projected_months(monthly), reports_dir, "projection", "projected_months")
     _write(installments.installment_details(expanded), reports_dir, "projection", "details")
@@ -132,7 +125,7 @@ def goals_view(
     """Evaluation month's investment result; writes cap variance, segments and labels."""
     totals = totals if totals is not None else stored_totals(ledger, reports_dir)
     chosen = _at_month(totals, periods.evaluation_month(_months(totals), as_of))
-    variance = _stored(
+    variance = _write(
         goals.budget_variance(goals.budget_actuals(chosen, params)), reports_dir, "goals", "budget_variance"
     )
     _write(goals.budget_segments(variance), reports_dir, "goals", "budget_segments")
@@ -143,12 +136,11 @@ def goals_view(
 def wealth_view(ledger: DataFrame, params: DataFrame, reports_dir: str) -> DataFrame:
     """Asset balance and net worth; writes liability summary, payments by month and the
     running balance."""
-    impact = selections.asset_impact(ledger)
-    payments = selections.liability_payments(ledger)
-    _write(wealth.liability_summary(payments, params), reports_dir, "wealth", "liability_summary")
-    _write(wealth.liability_by_month(payments), reports_dir, "wealth", "liability_by_month")
-    _write(wealth.asset_running_balance(impact, params), reports_dir, "wealth", "asset_running_balance")
-    return wealth.net_worth(wealth.asset_balance(impact, params), params)
+    standing = _write(wealth.ledger_wealth(ledger, params), reports_dir, "wealth", "standing")
+    _write(wealth.liability_summary(standing), reports_dir, "wealth", "liability_summary")
+    _write(wealth.liability_by_month(selections.liability_payments(ledger)), reports_dir, "wealth", "liability_by_month")
+    _write(wealth.asset_running_balance(selections.asset_impact(ledger), params), reports_dir, "wealth", "asset_running_balance")
+    return wealth.net_worth(standing)
 
 
 def refresh_dashboard(
@@ -169,14 +161,13 @@ def refresh_dashboard(
     view tables. With `ledger` given (for example a store kept current incrementally), the
     views start from it instead of collapsing all landed versions again.
     """
-    spark = landed.sparkSession
-    fetches = _stored(changes.check_snapshot_completeness(landed), reports_dir, "fetches", "completeness")
+    fetches = _write(changes.check_snapshot_completeness(landed), reports_dir, "fetches", "completeness")
     _write(fetches.filter(~F.col("complete")), reports_dir, "fetches", "incomplete")
     if ledger is None:
         ledger = stored_ledger(landed, taxonomy, calendar, reports_dir)
-    params_path = os.path.join(reports_dir, "ledger_params")
-    write_report(dimensions.load_dimensions(landed.select("ledger_id"), settings, caps, debts), params_path)
-    params = read_report(spark, params_path)
+    params = write_report(
+        dimensions.load_dimensions(landed.select("ledger_id"), settings, caps, debts), os.path.join(reports_dir, "ledger_params")
+    )
 
     totals = stored_totals(ledger, reports_dir)
     views = {
@@ -187,9 +178,7 @@ def refresh_dashboard(
         "goals": goals_view(ledger, params, as_of, reports_dir, totals),
         "wealth": wealth_view(ledger, params, reports_dir),
     }
-    for name, df in views.items():
-        write_report(df, os.path.join(reports_dir, name, "headline"), sort_by=["ledger_id"])
-    stored = {name: read_report(spark, os.path.join(reports_dir, name, "headline")) for name in views}
+    stored = {name: _write(df, reports_dir, name, "headline") for name, df in views.items()}
 
     ledgers = ledger.select("ledger_id").distinct()
     available = _months(totals)

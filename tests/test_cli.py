@@ -18,7 +18,7 @@ def test_lists_every_report(capsys):
 def test_writes_a_report(spark, sample_dir, tmp_path):
     out = os.path.join(str(tmp_path), "flow")
     assert main(["monthly_totals", sample_dir, out, "--format", "json"]) == 0
-    assert read_report(spark, out, "json").count() > 0
+    assert read_report(spark, out).count() > 0
 
 
 def test_rejects_unknown_report():

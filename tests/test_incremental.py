@@ -81,11 +81,34 @@ def test_store_without_rows_before_the_cutoff(spark, inputs, sample_dir, tmp_pat
 
 def test_compacted_store_has_the_same_rows(spark, inputs, tmp_path):
     landed, taxonomy, calendar, full = inputs
-    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    root = str(tmp_path / "store")
     for piece in landed.randomSplit([1.0, 1.0], seed=5):
-        ledger_store.merge_into_store(piece, taxonomy, calendar, old)
-    ledger_store.compact_store(spark, old, new)
-    assert _sorted(ledger_store.read_ledger(spark, new)) == full
+        ledger_store.merge_into_store(piece, taxonomy, calendar, root)
+    before = ledger_store.read_ledger(spark, root)
+    ledger_store.compact_store(spark, root)
+    assert _sorted(ledger_store.read_ledger(spark, root)) == full
+    assert _sorted(before) == full
+
+
+def test_store_is_compacted_once_it_has_grown(spark, inputs, tmp_path):
+    landed, taxonomy, calendar, full = inputs
+    root = str(tmp_path / "store")
+    compacted = []
+    for _ in range(4):
+        ledger_store.merge_into_store(landed, taxonomy, calendar, root)
+        compacted.append(ledger_store.compact_when_grown(spark, root))
+    assert compacted == [False, False, True, False]
+    assert _sorted(ledger_store.read_ledger(spark, root)) == full
+
+
+def test_reading_some_parts_opens_only_their_files(spark, inputs, tmp_path):
+    landed, taxonomy, calendar, full = inputs
+    root = str(tmp_path / "store")
+    ledger_store.create_store(landed, taxonomy, calendar, root)
+    part = spark.createDataFrame([(full[0].ledger_id,)], "ledger_id long").select(ledger_store.part_of(F.col("ledger_id"))).first()[0]
+    some = ledger_store.read_ledger(spark, root, [part])
+    assert {r for r in full if r.ledger_id == full[0].ledger_id} <= set(some.collect()) < set(full)
+    assert "PartitionFilters: [isnotnull(part" in some._jdf.queryExecution().executedPlan().toString()
 
 
 def test_streams_read_late_files_and_replaced_tables(spark, inputs, sample_dir, tmp_path):

@@ -69,7 +69,8 @@ def test_version_collapse_is_keyed_by_page(spark, sample_dir):
 @pytest.mark.parametrize("name", [
     "monthly_scorecard", "variance_labels", "budget_actuals", "budget_variance", "budget_segments", "investment_goal",
     "evaluation_month", "ledger_year_summary", "top_payees", "payee_trend", "restated_months", "projected_cost",
+    "net_worth", "asset_balance", "liability_summary", "asset_running_balance",
 ])
 def test_landed_pages_are_scanned_once(spark, sample_dir, name):
-    scans = [s for s in scanned_schemas(getattr(jobs, name)(spark, sample_dir)) if "properties" in s]
+    scans = [s for s in scanned_schemas(getattr(jobs, name)(spark, sample_dir)) if "ledger_id" in s and ("properties" in s or "snapshot_at" in s)]
     assert len(scans) == 1

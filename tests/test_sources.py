@@ -45,11 +45,11 @@ def test_report_round_trip(spark, sample_dir, tmp_path, fmt):
     df = jobs.expense_statement(spark, sample_dir)
     path = os.path.join(str(tmp_path), f"report_{fmt}")
     reports.write_report(df, path, fmt, sort_by=["ledger_id"])
-    back = reports.read_report(spark, path, fmt)
+    back = reports.read_report(spark, path)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
     reports.write_report(df, path, fmt)
-    assert reports.read_report(spark, path, fmt).count() == df.count()
+    assert reports.read_report(spark, path).count() == df.count()
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv"])
@@ -57,7 +57,7 @@ def test_report_keeps_exact_values(spark, tmp_path, fmt):
     rows = [(1, "", "2026-01-02 03:04:05.678901"), (2, None, None), (3, 'a "b"\\, c\n d\\', "1999-12-31 23:59:59.000001"), (4, " x ", None)]
     df = spark.createDataFrame(rows, "id long, text string, at string").withColumn("at", F.col("at").cast("timestamp"))
     reports.write_report(df, str(tmp_path / "report"), fmt)
-    assert sorted(reports.read_report(spark, str(tmp_path / "report"), fmt).collect()) == sorted(df.collect())
+    assert sorted(reports.read_report(spark, str(tmp_path / "report")).collect()) == sorted(df.collect())
 
 
 def test_absent_property_marker_is_not_data():
