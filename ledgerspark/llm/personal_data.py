@@ -62,7 +62,8 @@ def spans_by_rule(text: str) -> list[Span]:
             found.append((start, 0, free))
         at = text.find("@", free)
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in parts):
             found.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         if 12 <= len(match[0]) and 12 <= len(digits := _NOT_DIGIT.sub("", match[0])) <= 19 and passes_luhn(digits):
@@ -92,7 +93,7 @@ def span_features(text: str, start: int, end: int) -> np.ndarray:
     count, parts = len(digits), span.split(".")
     card_size = 12 <= count <= 19
     luhn = card_size and passes_luhn(digits)
-    address = len(parts) == 4 and all(p.isdigit() and len(p) < 4 for p in parts)
+    address = len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) < 4 for p in parts)
     mail = span.count("@") == 1
     host = mail and _HOST.fullmatch(span.partition("@")[2].strip()) is not None
     return np.array(

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.exact_dedup import find_exact_copies
+from ledgerspark.llm.fill_in_middle import example_digests, fill_in_middle, frame_texts
 from ledgerspark.llm.language_id import identify_languages
 from ledgerspark.llm.packing import pack_documents
 from ledgerspark.llm.personal_data import KINDS, find_personal_data
 from ledgerspark.llm.quality import score_quality
 from ledgerspark.llm.repeated_passages import remove_repeated_passages
+from ledgerspark.llm.secret_scan import BASE_RULES, find_secrets
 from ledgerspark.llm.simhash import find_near_duplicates
 from ledgerspark.llm.source_mixing import mix_sources
 from ledgerspark.llm.staging import id_checksum, new_folder, stored
@@ -63,14 +65,31 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, radius=3)
 
 
-def locate_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Places of personal data in every document; counts and checksum are of the spans found by rules."""
+def describe_spans(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """doc_id, the number of `certain` spans of each kind, a checksum of their list, and all `spans` as text."""
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    found = find_personal_data(read_table(spark, tables_dir, "documents"))
-    counts = [F.expr(f"cast(size(filter(certain, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.expr(f"cast(size(filter(certain, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(listed("certain"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
+def locate_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of personal data in every document; counts and checksum are of the spans found by rules."""
+    return describe_spans(find_personal_data(read_table(spark, tables_dir, "documents")), KINDS)
+
+
+def locate_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of secrets in every document; counts and checksum are of those found by the base rules."""
+    kinds = [rule.kind for rule in BASE_RULES]
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+    return describe_spans(found.withColumn("certain", F.filter("spans", lambda span: span["kind"].isin(kinds))), kinds)
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, with checksums of it and of the text rebuilt from it."""
+    framed = stored(frame_texts(read_table(spark, tables_dir, "documents")), "framed-texts")
+    return example_digests(fill_in_middle(framed, seed=7))
+
+
 def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 400-byte strings that also start elsewhere in the corpus."""
     left = remove_repeated_passages(read_table(spark, tables_dir, "documents"), length=400)

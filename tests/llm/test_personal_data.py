@@ -31,6 +31,18 @@ def test_rules_equal_their_patterns():
     assert passes_luhn("4111111111111111") and not passes_luhn("4111111111111112")
 
 
+def test_digits_of_other_scripts_and_very_long_runs_of_zeros(spark):
+    texts = [
+        "order 1234567 host 192.168.10.12\u00b2 up", "order 1234567 host \u0661\u0662.1.2.3 \u0968\u0969 up", "a \u00b9\u00b2\u00b3 4111 1111 1111 1111\u00b2",
+        "1.2.3." + "0" * 5000 + " end", "1.2.3." + "0" * 5000 + "7 end", "1.2.3." + "9" * 5000, "0" * 6000 + "@x.example +" + "0" * 6000,
+    ]
+    # Known contact lines make sure that a field is learned and looks at all of them.
+    rows = list(enumerate(texts + LINES * 20))
+    found = {r["doc_id"]: r["certain"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    ips = {k: [(s["start"], s["end"]) for s in found[k] if s["kind"] == "ip"] for k in range(len(texts))}
+    assert ips == {0: [(19, 32)], 1: [], 2: [], 3: [(0, 5006)], 4: [(0, 5007)], 5: [], 6: []}
+
+
 def test_field_equals_listing_every_division():
     rng = np.random.default_rng(4)
     first, after = zip(*[(i, j) for i in range(5) for j in range(i + 1, min(i + 3, 5) + 1)], strict=True)
