@@ -21,9 +21,10 @@ from ledgerspark.llm.repeated_passages import remove_repeated_passages
 from ledgerspark.llm.secret_scan import BASE_RULES, find_secrets
 from ledgerspark.llm.simhash import find_near_duplicates
 from ledgerspark.llm.source_mixing import mix_sources
-from ledgerspark.llm.staging import id_checksum, new_folder, stored
+from ledgerspark.llm.staging import id_checksum, stored
 from ledgerspark.llm.token_files import read_token_files, write_token_files
 from ledgerspark.llm.vector_search import nearest_by_inner_product
+from ledgerspark.sources.folders import new_step_folder
 
 ACCEPTED_QUALITY = 0.3
 
@@ -105,7 +106,7 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids in ascending id order, read the files back and describe them."""
-    folder = new_folder(spark, "token-files")
+    folder = new_step_folder(spark, "token-files")
     files = stored(write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer_path(), tasks_for(spark)), "token-file-list")
     before, starts = 0, []
     for row in files.orderBy("place").collect():

@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.session import workspace_dir
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{workspace_dir(spark)}/{label}-{uuid.uuid4().hex}"
+from ledgerspark.sources.folders import new_step_folder
 
 
 def stored(table: DataFrame, label: str) -> DataFrame:
     """`table` written to the shared folder and read back.
 
-    Later steps then neither repeat the work nor depend on any executor's local files.
+    Later steps then neither repeat the work nor depend on any executor's local files. The table is removed
+    when the Spark application ends.
     """
-    path = new_folder(table.sparkSession, label)
+    path = f"{new_step_folder(table.sparkSession, label)}/rows"
     table.write.option("compression", "zstd").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
