@@ -43,13 +43,13 @@ def number_within(
     `chunks` split each group; each list in `coarser` splits the chunk-size table of the level
     before it, its expressions written over that level's chunk names.
     """
-    before = _rows_before(df.withColumn("_one", F.lit(1).cast("long")), group_cols, order, chunks, coarser or [], "_one")
+    before = rows_before(df.withColumn("_one", F.lit(1).cast("long")), group_cols, order, chunks, "_one", coarser)
     return before.withColumn(name, (F.col("_before") + 1).cast("int")).drop("_before", "_one")
 
 
-def _rows_before(
-    df: DataFrame, group_cols: list[str], order: list[Column], chunks: list[Chunk],
-    coarser: list[list[Chunk]], weight: str,
+def rows_before(
+    df: DataFrame, group_cols: list[str], order: list[Column], chunks: list[Chunk], weight: str,
+    coarser: list[list[Chunk]] | None = None,
 ) -> DataFrame:
     """Add `_before`: the sum of `weight` over rows of the same group that sort earlier."""
     if not chunks:
@@ -58,8 +58,8 @@ def _rows_before(
     chunk_cols = [c.name for c in chunks]
     keyed = df.select("*", *[c.expr.alias(c.name) for c in chunks])
     sizes = keyed.groupBy(*group_cols, *chunk_cols).agg(F.sum(weight).cast("long").alias("_size"))
-    offsets = _rows_before(
-        sizes, group_cols, [c.sort() for c in chunks], coarser[0] if coarser else [], coarser[1:], "_size"
+    offsets = rows_before(
+        sizes, group_cols, [c.sort() for c in chunks], coarser[0] if coarser else [], "_size", coarser[1:] if coarser else None
     ).select(*[F.col(c).alias(f"_o_{c}") for c in group_cols + chunk_cols], F.col("_before").alias("_offset"))
     cond = None
     for c in group_cols + chunk_cols:

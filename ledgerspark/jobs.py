@@ -25,7 +25,9 @@ from ledgerspark.operators import (
     cashflow,
     changes,
     comparisons,
+    corrections,
     dimensions,
+    forecasts,
     formatting,
     goals,
     installments,
@@ -379,6 +381,11 @@ def installment_detail(
     return installments.installment_detail(stored_step(due, "installment_detail"))
 
 
+def installment_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each installment purchase as one row: what was entered, what is missing and what is still owed."""
+    return installments.installment_purchases(stored_step(parse_installments(spark, tables_dir), "installment_purchases"))
+
+
 # ---- goals ---------------------------------------------------------------------------------
 
 def group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,6 +491,30 @@ def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggestions.suggest_categories(ledger, taxonomy)
 
 
+def year_end_carryover(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Balance and debts that each household carries from every finished year into the next."""
+    return comparisons.year_end_carryover(
+        tables.read_ledger_households(spark, tables_dir), tables.read_ledger_settings(spark, tables_dir),
+        ledger_wealth(spark, tables_dir), resolve_as_of(spark, as_of),
+    )
+
+
+def forecast_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ledger's monthly spending as forecast from the months before, beside the actual figures."""
+    return forecasts.forecast_spending(monthly_totals(spark, tables_dir))
+
+
+def unusual_amounts(spark: SparkSession, tables_dir: str, factor: int = 50) -> DataFrame:
+    """Entries far above what the ledger usually books in their category, mostly typing errors."""
+    columns = ["ledger_id", "txn_id", "txn_date", "title", "category", "amount"]
+    return corrections.unusual_amounts(stored_step(ledger_of(spark, tables_dir).select(*columns), "unusual_amounts"), factor)
+
+
+def repeated_entries(spark: SparkSession, tables_dir: str, days: int = 3) -> DataFrame:
+    """Transactions that were probably entered twice."""
+    return corrections.repeated_entries(ledger_of(spark, tables_dir), days)
+
+
 # ---- rendering -----------------------------------------------------------------------------
 
 def localize_report(spark: SparkSession, tables_dir: str, with_currency: bool = False) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import money, money_sum
 from ledgerspark.operators.cashflow import cash_flow
+from ledgerspark.operators.dimensions import DEBT_COLUMNS
 from ledgerspark.schemas import MONEY
 from ledgerspark.vocabulary import CAPPED_GROUPS
 
@@ -35,6 +38,34 @@ def owner_history(households: DataFrame, settings: DataFrame, totals: DataFrame,
     )
 
 
+def year_end_carryover(households: DataFrame, settings: DataFrame, standing: DataFrame, as_of: dt.date) -> DataFrame:
+    """What each household carries from every finished year into the next, item by item: its fixed-income
+    balance and what is left of its house and land debts.
+
+    `configured` is what the household's ledgers of the next year were set up with, NULL if there are none,
+    and `gap` how far that lies above what was carried. Payments beyond a debt are no credit. `standing` has one row
+    per ledger (see `wealth.ledger_wealth`); each counts for its own year and as the year before's next,
+    so it is read once.
+    """
+    members = households.where(F.col("household_id").isNotNull()).join(settings.select("ledger_id", "ledger_year"), "ledger_id")
+    debts = list(DEBT_COLUMNS.items())
+    left_open = [F.col("opening") + F.col("growth"), *[F.col(debt) - F.col(f"{name}_paid") for name, debt in debts]]
+    set_up = [F.col("opening"), *[F.col(debt) for _, debt in debts]]
+    items = ["balance", *DEBT_COLUMNS]
+    nothing = F.lit(None).cast(MONEY)
+    years = F.array(
+        F.struct(F.col("ledger_year").alias("year"), *[money(c).alias(f"{i}_left") for i, c in zip(items, left_open)], *[nothing.alias(f"{i}_set") for i in items]),
+        F.struct((F.col("ledger_year") - 1).alias("year"), *[nothing.alias(f"{i}_left") for i in items], *[money(c).alias(f"{i}_set") for i, c in zip(items, set_up)]),
+    )
+    sums = members.join(standing, "ledger_id").select("household_id", F.inline(years)).groupBy("household_id", F.col("year").alias("ledger_year")).agg(
+        *[F.sum(f"{i}_{side}").alias(f"{i}_{side}") for i in items for side in ("left", "set")]
+    )
+    carried = {i: F.col(f"{i}_left") if i == "balance" else F.greatest(F.col(f"{i}_left"), F.lit(0)) for i in items}
+    rows = F.array(*[F.struct(F.lit(i).alias("item"), money(carried[i]).alias("carried"), money(F.col(f"{i}_set")).alias("configured")) for i in items])
+    finished = sums.where(F.col("balance_left").isNotNull() & (F.col("ledger_year") < as_of.year))
+    return finished.select("household_id", "ledger_year", F.inline(rows)).withColumn("gap", money(F.col("configured") - F.col("carried")))
+
+
 def compare_with_peers(expenses: DataFrame, settings: DataFrame) -> DataFrame:
     """Each ledger's share of spending in the capped groups beside all ledgers of the same year.
 

@@ -20,7 +20,7 @@ def plain_label(text: str) -> str:
 
 
 @F.pandas_udf(T.StringType())
-def _plain(labels: pd.Series) -> pd.Series:
+def plain_labels(labels: pd.Series) -> pd.Series:
     return labels.map(plain_label, na_action="ignore")
 
 
@@ -37,8 +37,8 @@ def suggest_categories(ledger: DataFrame, taxonomy: DataFrame) -> DataFrame:
     unmapped = rows.join(known, "category", "left_anti").where(~is_card_bill(F.col("category")))
 
     # Python sees every distinct label once, never the rows.
-    labels = unmapped.select("category").distinct().withColumn("_plain", _plain("category"))
-    spellings = known.withColumn("_plain", _plain("category")).groupBy("_plain").agg(F.min("category").alias("_spelling"))
+    labels = unmapped.select("category").distinct().withColumn("_plain", plain_labels("category"))
+    spellings = known.withColumn("_plain", plain_labels("category")).groupBy("_plain").agg(F.min("category").alias("_spelling"))
     by_spelling = labels.join(spellings, "_plain").select("category", "_spelling")
 
     by_payee = (
