@@ -4,7 +4,7 @@
    first copy) to the index, with a 64-bit key and the text.
 2. A directory maps the leading key bits to buckets. It starts at the depth that the volume
    suggests; while a bucket is overfull, the directory doubles and that bucket alone is split.
-3. One owner task per bucket reads its key range in key order. Entries with the same key are
+3. Owner tasks read one or more buckets each, in key order. Entries with the same key are
    chained and told apart by comparing their bytes.
 Because copies are collapsed before anything is shuffled, a text that makes up a third of all
 rows costs each owner one entry per writing task.
@@ -128,19 +128,22 @@ def _chain_equal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([batch["entry"], pa.array(firsts, pa.int64())], ["entry", "first"])
 
 
-def find_exact_copies(documents: DataFrame, bucket_bytes: int = 64 << 20) -> DataFrame:
+def find_exact_copies(documents: DataFrame, bucket_bytes: int = 64 << 20, most_owners: int = 20_000) -> DataFrame:
     """Every row of `documents` (doc_id, text) with the copy that stays.
 
     Returns doc_id, keep_id, group_size, kept and text_sha256. Texts are equal when they are
     identical after each run of ASCII white space becomes one space; null counts as empty. The row
     with the smallest id stays; rows without an id come last, and of rows that repeat an id only
-    one stays, so exactly one row per text has `kept` true.
+    one stays, so exactly one row per text has `kept` true. However many buckets the index has, at most
+    `most_owners` tasks read them.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     rows = stored(rows.mapInArrow(_collapse_own_copies, "row long, doc_id long, entry long, text_sha256 string, key long, size long, text binary"), "text-index")
     entries = rows.where("text is not null")
     directory = grow_directory(entries, bucket_bytes)
-    owned = entries.select("key", "entry", "text").repartitionById(directory.buckets, directory.bucket("key")).sortWithinPartitions("key", "entry")
+    owners = min(directory.buckets, most_owners)
+    owner = F.pmod(directory.bucket("key"), F.lit(owners))
+    owned = entries.select("key", "entry", "text").repartitionById(owners, owner).sortWithinPartitions("key", "entry")
     same = stored(owned.mapInArrow(_chain_equal_keys, "entry long, first long"), "equal-entries")
 
     order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")

@@ -16,11 +16,14 @@ from ledgerspark.functions.joins import bounded_broadcast
 from ledgerspark.llm.staging import stored
 
 _HALVINGS = 40
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
 
 def word_count(text: Column) -> Column:
-    """Words between ASCII white space; a null text has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    """Words between ASCII white space; a null text has none. Letters of scripts that are written without
+    spaces between words count one by one."""
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]")), F.lit(0)).cast("long")
 
 
 def _place(block: Column | str, turn: Column | str, seed: int) -> Column:

@@ -23,8 +23,9 @@ def groups_of(n, links):
 
 
 def test_exact_copies_equal_brute_force(odd_documents):
-    for bucket_bytes in (1 << 20, 100_000):
-        found = find_exact_copies(odd_documents, bucket_bytes).collect()
+    # One bucket, one owner each for several buckets, and owners that read more than one.
+    for bucket_bytes, most_owners in ((1 << 20, 100), (100_000, 100), (1, 3)):
+        found = find_exact_copies(odd_documents, bucket_bytes, most_owners).collect()
         by_text = {}
         for r in odd_documents.collect():
             by_text.setdefault(re.sub("[\x20\x09-\x0d]+", " ", r["text"] or ""), []).append(r["doc_id"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.language_id import identify_languages
 from ledgerspark.llm.quality import isotonic_levels, score_quality
 from ledgerspark.llm.queries import judge_quality, predict_languages
-from ledgerspark.llm.source_mixing import mix_sources
+from ledgerspark.llm.source_mixing import mix_sources, word_count
 from ledgerspark.llm.vector_search import nearest_by_inner_product
 
 
@@ -83,6 +83,23 @@ def test_mixture_keeps_its_limits(spark):
     assert -sum(w * math.log(w) for w in weights) == pytest.approx(0.9, abs=1e-6)
 
 
+@pytest.mark.parametrize("most_repeats", [1.0, 1.5, 4.0, 1000.0])
+def test_mixture_weights_equal_their_formula(spark, most_repeats):
+    tokens = {"large": 900, "middle": 300, "small": 50}
+    docs = spark.createDataFrame([(k, "w " * 10, source) for source, n in tokens.items() for k in range(n // 10)], "doc_id long, text string, source string")
+    found = {r["source"]: r["mix_weight"] for r in mix_sources(docs, most_repeats).select("source", "mix_weight").distinct().collect()}
+    # The largest source is read once and the smallest most often: (900 / 50) ** (1 - exponent) times.
+    exponent = max(0.0, 1 - math.log(most_repeats) / math.log(900 / 50))
+    total = sum(n**exponent for n in tokens.values())
+    assert found == pytest.approx({source: n**exponent / total for source, n in tokens.items()})
+
+
+def test_words_of_scripts_without_spaces(spark):
+    texts = {"two words": 2, " a,b\tc ": 2, "日本語": 3, "see 東京 now": 4, "ภาษาไทย": 7, "": 0, None: 0, "東京tower!": 3, "\U00020000x": 2}
+    rows = spark.createDataFrame([(text, n) for text, n in texts.items()], "text string, n long")
+    assert all(r["n"] == r["found"] for r in rows.withColumn("found", word_count(F.col("text"))).collect())
+
+
 def test_mixture_of_odd_rows(odd_documents, no_documents):
     mixed = mix_sources(odd_documents)
     assert mixed.where("turn = 1").count() == odd_documents.count()
