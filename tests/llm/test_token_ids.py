@@ -30,6 +30,16 @@ def test_word_wise_ids_equal_plain_ids(plain, remembered):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [plain(text)[:-1] for text in texts]
 
 
+@pytest.mark.parametrize("remembered", [0, 5, 40, 10_000])
+def test_ids_stay_the_same_over_many_calls(plain, remembered):
+    draws, words = random.Random(5), [f"{a}{b}" for a in ("the", "Größe", "x" * 33, "7", "it's\n") for b in ("", "s", ".", "\n\nNew", "  ", "日本")]
+    texts = [" ".join(draws.choices(words, k=draws.randrange(12))) for _ in range(400)] + ["", " ", " a", "a ", "  a"]
+    tokenizer = WordTokenizer(PATH, remembered)
+    found = [ids for start in range(0, len(texts), 30) for ids in tokenizer.encode(texts[start : start + 30])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [plain(text)[:-1] for text in texts]
+    assert tokenizer.encode([]) == []
+
+
 def test_added_token_in_a_text_has_its_own_id():
     (ids,) = WordTokenizer(PATH).encode(["one text <|endoftext|> and another"])
     assert np.frombuffer(ids, "<u4").tolist().count(50256) == 1
