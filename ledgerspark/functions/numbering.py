@@ -52,25 +52,33 @@ def rows_before(
     coarser: list[list[Chunk]] | None = None,
 ) -> DataFrame:
     """Add `_before`: the sum of `weight` over rows of the same group that sort earlier."""
+    return sums_before(df, group_cols, order, chunks, {"_before": weight}, coarser)
+
+
+def sums_before(
+    df: DataFrame, group_cols: list[str], order: list[Column], chunks: list[Chunk], sums: dict[str, str],
+    coarser: list[list[Chunk]] | None = None,
+) -> DataFrame:
+    """For each name and weight in `sums`, add the sum of the weight over rows of the same group that sort earlier."""
+
+    def within(*keys: str) -> dict[str, Column]:
+        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return {name: F.coalesce(F.sum(weight).over(earlier), F.lit(0)).cast("long") for name, weight in sums.items()}
+
     if not chunks:
-        earlier = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn("_before", F.coalesce(F.sum(weight).over(earlier), F.lit(0)).cast("long"))
+        return df.withColumns(within(*group_cols))
     chunk_cols = [c.name for c in chunks]
     keyed = df.select("*", *[c.expr.alias(c.name) for c in chunks])
-    sizes = keyed.groupBy(*group_cols, *chunk_cols).agg(F.sum(weight).cast("long").alias("_size"))
-    offsets = rows_before(
-        sizes, group_cols, [c.sort() for c in chunks], coarser[0] if coarser else [], "_size", coarser[1:] if coarser else None
-    ).select(*[F.col(c).alias(f"_o_{c}") for c in group_cols + chunk_cols], F.col("_before").alias("_offset"))
-    cond = None
-    for c in group_cols + chunk_cols:
-        term = keyed[c].eqNullSafe(offsets[f"_o_{c}"])
-        cond = term if cond is None else cond & term
-    joined = keyed.join(offsets, cond, "inner")
-    earlier = Window.partitionBy(*group_cols, *chunk_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-    return joined.withColumn("_before", (F.col("_offset") + within).cast("long")).drop(
-        *chunk_cols, "_offset", *[f"_o_{c}" for c in group_cols + chunk_cols]
-    )
+    sizes = keyed.groupBy(*group_cols, *chunk_cols).agg(*[F.sum(w).cast("long").alias(w) for w in sums.values()])
+    # Join and window share one key, so rows are shuffled once. Structs are equal where both hold a null.
+    chunk = F.struct(*group_cols, *chunk_cols).alias("_chunk")
+    offsets = sums_before(
+        sizes, group_cols, [c.sort() for c in chunks], coarser[0] if coarser else [], sums, coarser[1:] if coarser else None
+    ).select(chunk, *[F.col(name).alias(f"_offset{name}") for name in sums])
+    joined = keyed.select("*", chunk).drop(*chunk_cols).join(offsets, "_chunk")
+    return joined.withColumns(
+        {name: F.col(f"_offset{name}") + before for name, before in within("_chunk").items()}
+    ).drop("_chunk", *[f"_offset{name}" for name in sums])
 
 
 def number_small_groups(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "position") -> DataFrame:

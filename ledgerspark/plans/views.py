@@ -111,10 +111,10 @@ def projection_view(
     """Projected cost per month; writes the schedule, projected months, per-month details and
     the labels skipped as too long."""
     parsed = installments.parse_installments(ledger)
-    expanded = _write(installments.expand_installments(parsed, as_of, max_remaining), reports_dir, "projection", "schedule")
+    _write(installments.expand_installments(parsed, as_of, max_remaining), reports_dir, "projection", "schedule")
     monthly = installments.monthly_installments(parsed, as_of, max_remaining)
     _write(installments.projected_months(monthly), reports_dir, "projection", "projected_months")
-    _write(installments.installment_details(expanded), reports_dir, "projection", "details")
+    _write(installments.installment_details(parsed, as_of, max_remaining), reports_dir, "projection", "details")
     _write(installments.long_installments(parsed, max_remaining), reports_dir, "projection", "skipped_labels")
     return installments.projected_cost(monthly)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.numbering import Chunk, number_within
+from ledgerspark.operators import installments
 
 
 def test_chunked_numbering_matches_row_number(spark):
@@ -69,3 +72,50 @@ def test_statement_numbering_on_generated_rows(spark, rows):
     )
     plain = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(chunked.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_groups_without_a_key_are_numbered(spark):
+    rows = spark.range(0, 60).select(F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"), F.col("id").alias("k"))
+    chunked = number_within(rows, ["g"], [F.col("k").asc()], [Chunk("_tens", F.floor(F.col("k") / 10))], name="pos")
+    plain = rows.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("k")))
+    assert sorted(chunked.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_rows_are_shuffled_once(spark):
+    rows = spark.range(0, 100).select((F.col("id") % 3).alias("g"), F.col("id").alias("k"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(number_within(rows, ["g"], [F.col("k").asc()], [Chunk("_tens", F.floor(F.col("k") / 10))]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    after_the_join = plan.split("SortMergeJoin")[0]
+    assert "Window" in after_the_join and "Exchange" not in after_the_join
+
+
+def made_up_purchases(spark):
+    """Purchases made up for the test: equal amounts, either sign, one to 40 installments left, some labels without any."""
+    return spark.range(0, 400).select(
+        (F.col("id") % 3).alias("ledger_id"), F.sha2(F.col("id").cast("string"), 256).alias("txn_id"),
+        ((F.col("id") % 23) - 11).cast("decimal(18,2)").alias("amount"), F.lit("Sofa").alias("title"), F.lit("Banco").alias("bank"),
+        (F.col("id") % 5 + 1).cast("int").alias("inst_no"), (F.col("id") % 41).cast("int").alias("inst_total"),
+    )
+
+
+def test_installments_of_every_month_are_numbered_by_amount(spark):
+    purchases, day = made_up_purchases(spark), dt.date(2026, 11, 15)
+    order = Window.partitionBy("ledger_id", "proj_month_no").orderBy(F.col("amount").desc(), "txn_id", "offset")
+    for longest in (30, None):
+        found = installments.installment_details(purchases, day, longest)
+        plain = installments.expand_installments(purchases, day, longest).withColumn("position", F.row_number().over(order))
+        assert found.dtypes == plain.dtypes
+        assert sorted(found.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_purchases_are_shuffled_before_they_become_installments(spark):
+    plan = plan_of(installments.installment_details(made_up_purchases(spark), dt.date(2026, 11, 15)))
+    assert "Exchange" in plan and "Exchange" not in plan.split("Generate explode")[0]
